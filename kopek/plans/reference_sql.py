@@ -1,0 +1,327 @@
+"""Reference SQL for the report queries, in DuckDB's dialect.
+
+Each constant states what one query returns for the run day 2021-01-14 and
+the history floor 2020-03-01, over the three raw feed tables registered as
+views by name.  The SQL is written independently of the Spark plans, in the
+most literal form (joins where the rules say "match", full recomputation),
+so that tests can compare the Spark jobs against it.
+"""
+
+from __future__ import annotations
+
+AS_OF = "DATE '2021-01-14'"
+HISTORY_FROM = "DATE '2020-03-01'"
+
+
+def _nan_null(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+def _kpis(c: str, k: str, g: str, t: str, r: str, suffix: str = "", coarse: bool = False, corrected: bool = False) -> str:
+    """KPI expressions over integer cents C, clicks K, goals G, sales T, revenue R."""
+    if corrected:
+        cpc = f"CASE WHEN {k} = 0 THEN NULL ELSE ({c} // {k})::DOUBLE / 100 END"
+        cps_zero = f"{c}::DOUBLE / 100"
+    else:
+        cpc = (
+            f"CASE WHEN {k} = 0 THEN ({c}::HUGEINT * 1000000)::DOUBLE "
+            f"ELSE (({c}::HUGEINT * 100000000) // ({k}::HUGEINT * 100000000 + 1))::DOUBLE / 100 END"
+        )
+        cps_zero = f"({c} // 100)::DOUBLE / 100"
+    if coarse:
+        vps = f"CASE WHEN {r} = 0 THEN 0.0 ELSE (({c}::HUGEINT * 100) // {r})::DOUBLE / 10 END"
+    else:
+        vps = f"CASE WHEN {r} = 0 THEN 0.0 ELSE (({c}::HUGEINT * 1000) // {r})::DOUBLE / 100 END"
+    return ",\n       ".join(
+        [
+            f"{cpc} AS cpc{suffix}",
+            f"CASE WHEN {k} = 0 THEN 0.0 ELSE (({g}::HUGEINT * 10000) // {k})::DOUBLE / 100 END AS cr{suffix}",
+            f"(CASE WHEN {g} = 0 THEN {c} // 100 ELSE {c} // (100 * {g}) END)::BIGINT AS cpo{suffix}",
+            f"CASE WHEN {t} = 0 THEN {cps_zero} ELSE ({c} // {t})::DOUBLE / 100 END AS cps{suffix}",
+            f"{vps} AS vps{suffix}",
+        ]
+    )
+
+
+def _cost(cents: str) -> str:
+    return f"({cents}::DECIMAL(20,0) * 0.01)::DECIMAL(20,2)"
+
+
+def _feeds_cte(corrected: bool = False) -> str:
+    """Loads of the three feeds and the fact rows, as CTEs."""
+    if corrected:
+        dims = "coalesce(device, '0') AS device, coalesce(source, '0') AS source, coalesce(placement, '0') AS placement, coalesce(product, '0') AS product"
+        key_filter = "date IS NOT NULL AND campaign_name IS NOT NULL"
+        crm_campaign = "replace(lower(campaign_name), '-flayt', '')"
+        crm_device = "lower(device)"
+    else:
+        dims = "device, source, placement, product"
+        key_filter = (
+            "date IS NOT NULL AND campaign_name IS NOT NULL AND device IS NOT NULL "
+            "AND source IS NOT NULL AND placement IS NOT NULL AND product IS NOT NULL"
+        )
+        crm_campaign = "lower(campaign_name)"
+        crm_device = "device"
+    return f"""
+direct_raw AS (
+  SELECT date, campaign_name, {dims}, impressions, clicks, {_nan_null('cost')}::DECIMAL(18,6) AS cost
+  FROM direct_spend
+),
+direct_groups AS (
+  SELECT date, campaign_name, device, source, placement, product,
+         coalesce(sum(coalesce(impressions, 0)), 0)::BIGINT AS impressions,
+         coalesce(sum(coalesce(clicks, 0)), 0)::BIGINT AS clicks,
+         coalesce(sum(cost), 0)::DECIMAL(28,6) AS cost
+  FROM direct_raw
+  WHERE {key_filter}
+  GROUP BY date, campaign_name, device, source, placement, product
+),
+direct_loaded AS (
+  SELECT strptime(date, '%Y-%m-%d')::DATE AS date, lower(campaign_name) AS campaign, lower(device) AS device,
+         source, placement, product, impressions, clicks, cost
+  FROM direct_groups
+),
+ga_raw AS (
+  SELECT date, source_medium, campaign_name, {dims}, ga_clicks, {_nan_null('ga_cost')}::DECIMAL(18,6) AS ga_cost
+  FROM ga_spend
+),
+ga_groups AS (
+  SELECT date, campaign_name, device, source, placement, product,
+         coalesce(sum(coalesce(ga_clicks, 0)), 0)::BIGINT AS clicks,
+         coalesce(sum(ga_cost), 0) AS raw_cost
+  FROM ga_raw
+  WHERE contains(source_medium, 'google / cpc') AND {key_filter}
+  GROUP BY date, campaign_name, device, source, placement, product
+),
+ga_loaded AS (
+  SELECT strptime(replace(date, ' 00:00:00', ''), '%Y-%m-%d')::DATE AS date,
+         replace(lower(campaign_name), '-flayt', '') AS campaign, lower(device) AS device,
+         source, placement, product, clicks,
+         trunc(raw_cost * 1.32 * 100)::BIGINT AS cost_cents
+  FROM ga_groups
+),
+crm_first AS (SELECT min(date) AS first_day FROM crm_outcomes),
+crm_loaded AS (
+  SELECT strptime(c.date, '%Y-%m-%d')::DATE AS date, {crm_campaign} AS campaign, {crm_device} AS device,
+         source, placement, product, goal AS goals, transactions,
+         {_nan_null('transaction_revenue')}::DECIMAL(18,6) AS revenue
+  FROM crm_outcomes c, crm_first f
+  WHERE c.date IS NOT NULL AND NOT contains(c.date, f.first_day)
+),
+fact_rows AS (
+  SELECT date, campaign, device, source, placement, product, impressions, clicks,
+         trunc(cost * 100)::BIGINT AS cost_cents, 0::BIGINT AS goals, 0::BIGINT AS transactions, 0::BIGINT AS revenue
+  FROM direct_loaded
+  UNION ALL
+  SELECT date, campaign, device, source, placement, product, 0, clicks, cost_cents, 0, 0, 0
+  FROM ga_loaded
+  UNION ALL
+  SELECT date, campaign, device, source, placement, product, 0, 0, 0,
+         coalesce(goals, 0), coalesce(transactions, 0), coalesce(trunc(revenue)::BIGINT, 0)
+  FROM crm_loaded
+),
+facts AS (
+  SELECT date, year(date)::INT AS year, month(date)::INT AS month, day(date)::INT AS day,
+         weekofyear(date)::INT AS week, isoyear(date)::INT AS week_year, (isodow(date) - 1)::INT AS weekday,
+         campaign, coalesce(device, '0') AS device, coalesce(source, '0') AS source,
+         coalesce(placement, '0') AS placement, coalesce(product, '0') AS product,
+         impressions::BIGINT AS impressions, clicks::BIGINT AS clicks, cost_cents::BIGINT AS cost_cents,
+         goals::BIGINT AS goals, transactions::BIGINT AS transactions, revenue::BIGINT AS revenue
+  FROM fact_rows
+  WHERE campaign IS NOT NULL
+    AND NOT (contains(lower(campaign), 'rko') OR contains(lower(campaign), 'stream') OR contains(lower(campaign), 'рко'))
+    AND {'date < ' + AS_OF if corrected else 'date <> ' + AS_OF}
+)"""
+
+
+_REPORTING_CTE = f"""
+reporting AS (
+  SELECT date, year, month, day, week, week_year, weekday, campaign, device, source, placement,
+         CASE WHEN contains(lower(campaign), 'koronavirus') THEN 'коронавирус' ELSE product END AS product,
+         impressions, clicks, cost_cents, goals, transactions, revenue,
+         string_split(campaign, '_')[2] AS geo,
+         string_split(campaign, '_')[4] AS campaign_type,
+         string_split(campaign, '_')[5] AS campaign_subtype
+  FROM facts
+  WHERE date >= {HISTORY_FROM}
+)"""
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",".join(ctes)
+
+
+_BASE = _with(_feeds_cte(), _REPORTING_CTE)
+_BASE_CORRECTED = _with(_feeds_cte(corrected=True), _REPORTING_CTE)
+
+_MEASURES_OUT = (
+    "clicks::BIGINT AS clicks, " + _cost("cost_cents") + " AS cost, goals::BIGINT AS goals, "
+    "transactions::BIGINT AS transactions, revenue::BIGINT AS revenue"
+)
+
+
+def _report(keys: str, where: str = "TRUE", order: str = "", coarse: bool = False, base: str = _BASE,
+            corrected: bool = False, source: str = "reporting", extra: str = "") -> str:
+    order_sql = f"\nORDER BY {order}" if order else ""
+    return f"""{base},
+sums AS (
+  SELECT {keys}, sum(clicks) AS clicks, sum(cost_cents) AS cost_cents, sum(goals) AS goals,
+         sum(transactions) AS transactions, sum(revenue) AS revenue{extra}
+  FROM {source}
+  WHERE {where}
+  GROUP BY {keys}
+)
+SELECT {keys}, {_MEASURES_OUT},
+       {_kpis('cost_cents', 'clicks', 'goals', 'transactions', 'revenue', coarse=coarse, corrected=corrected)}
+FROM sums{order_sql}"""
+
+
+YESTERDAY = f"({AS_OF} - INTERVAL 1 DAY)::DATE"
+MONTH_START = f"date_trunc('month', {YESTERDAY})::DATE"
+WEEK_START = f"({AS_OF} - INTERVAL 7 DAY)::DATE"
+
+_FACT_COLUMNS = (
+    "date, year, month, day, week, weekday, campaign, device, source, placement, product, "
+    "impressions, clicks, " + _cost("cost_cents") + " AS cost, goals, transactions, revenue"
+)
+_FACT_COLUMNS_CORRECTED = (
+    "date, year, month, day, week, week_year, weekday, campaign, device, source, placement, product, "
+    "impressions, clicks, " + _cost("cost_cents") + " AS cost, goals, transactions, revenue"
+)
+
+LOAD_DIRECT_FEED_SQL = _with(_feeds_cte()) + "\nSELECT * FROM direct_loaded"
+
+LOAD_GA_FEED_SQL = _with(_feeds_cte()) + (
+    "\nSELECT date, campaign, device, source, placement, product, clicks, "
+    + _cost("cost_cents")
+    + " AS cost FROM ga_loaded"
+)
+
+LOAD_CRM_FEED_SQL = _with(_feeds_cte()) + "\nSELECT * FROM crm_loaded"
+
+FACT_TABLE_SQL = _BASE + f"""
+SELECT {_FACT_COLUMNS},
+       {_kpis('cost_cents', 'clicks', 'goals', 'transactions', 'revenue')}
+FROM facts"""
+
+FACT_TABLE_CORRECTED_SQL = _BASE_CORRECTED + f"""
+SELECT {_FACT_COLUMNS_CORRECTED},
+       {_kpis('cost_cents', 'clicks', 'goals', 'transactions', 'revenue', corrected=True)}
+FROM facts"""
+
+REPORTING_FACTS_SQL = _BASE + f"""
+SELECT {_FACT_COLUMNS},
+       {_kpis('cost_cents', 'clicks', 'goals', 'transactions', 'revenue')},
+       geo, campaign_type, campaign_subtype
+FROM reporting"""
+
+CAMPAIGN_TOKENS_SQL = _BASE + """
+SELECT campaign, any_value(geo) AS geo, any_value(campaign_type) AS campaign_type,
+       any_value(campaign_subtype) AS campaign_subtype, count(*)::BIGINT AS rows
+FROM reporting
+GROUP BY campaign"""
+
+CALENDAR_PARTS_SQL = _BASE + """
+SELECT DISTINCT date, year, month, day, week, weekday, week_year AS iso_year
+FROM reporting"""
+
+DAILY_REPORT_SQL = _report("date, weekday", order="date DESC")
+DAILY_YANDEX_REPORT_SQL = _report("date, weekday", "contains(lower(source), 'yandex')", "date DESC", coarse=True)
+DAILY_GOOGLE_REPORT_SQL = _report("date, weekday", "contains(lower(source), 'google')", "date DESC")
+SOURCE_MTD_REPORT_SQL = _report("source", f"date >= {MONTH_START}", "source DESC")
+PRODUCT_DAY_REPORT_SQL = _report("date, product", f"date = {YESTERDAY}", "date DESC, product")
+PRODUCT_MTD_REPORT_SQL = _report("product", f"date >= {MONTH_START}", "cost DESC, product")
+UNCLASSIFIED_REPORT_SQL = _report(
+    "source, campaign",
+    f"date = {YESTERDAY} AND contains(lower(product), 'нд') AND NOT contains(lower(product), 'брендовые')",
+    "cost DESC, source, campaign",
+)
+UNCLASSIFIED_REPORT_CORRECTED_SQL = _report(
+    "source, campaign", f"date = {YESTERDAY} AND product = 'НД'", "cost DESC, source, campaign"
+)
+WEEKLY_REPORT_SQL = _report("year, week", order="first_date DESC", extra=", min(date) AS first_date")
+WEEKLY_REPORT_ISO_YEAR_SQL = _report(
+    "year, week", order="year DESC, week DESC",
+    source="(SELECT * EXCLUDE (year), week_year AS year FROM reporting)",
+)
+MONTHLY_REPORT_SQL = _report("year, month", order="year DESC, month DESC")
+CAMPAIGN_DAY_REPORT_SQL = _report(
+    "source, campaign", f"date = {YESTERDAY} AND NOT contains(lower(product), 'нд')", "cost DESC, source, campaign"
+)
+CAMPAIGN_WEEK_REPORT_SQL = _report(
+    "source, campaign", f"date >= {WEEK_START} AND NOT contains(lower(product), 'нд')", "cost DESC, source, campaign"
+)
+DETAIL_REPORT_SQL = _report(
+    "date, year, month, week, day, weekday, campaign, device, source, placement, product", order="date DESC"
+)
+
+_DAY_FIGURES = ("clicks", "cost", "goals", "cpc", "cr", "cpo", "cps")
+_ALL_FIGURES = ("clicks", "cost", "goals", "transactions", "revenue", "cpc", "cr", "cpo", "cps", "vps")
+
+
+def _comparison(keys: tuple[str, ...], day_sql: str, period_sql: str, day_keys: tuple[str, ...], order: str) -> str:
+    """Full outer join of two period reports, the literal form."""
+    using = ", ".join(keys)
+    day_cols = ", ".join(f"d.{f} AS {f}_day" for f in _DAY_FIGURES)
+    period_cols = ", ".join(f"p.{f} AS {f}_period" for f in _ALL_FIGURES)
+    key_cols = ", ".join(f"coalesce(d.{k}, p.{k}) AS {k}" for k in keys)
+    dk = "".join(f", d.{k}" for k in day_keys)
+    on = " AND ".join(f"d.{k} = p.{k}" for k in keys)
+    return f"""SELECT {key_cols}{dk}, {day_cols}, {period_cols}
+FROM ({day_sql}) d FULL OUTER JOIN ({period_sql}) p ON {on}
+ORDER BY {order}"""
+
+
+PRODUCT_COMPARISON_SQL = _comparison(
+    ("product",), PRODUCT_DAY_REPORT_SQL, PRODUCT_MTD_REPORT_SQL, ("date",), "product"
+)
+_CAMPAIGN_ORDER = "cost_day DESC NULLS LAST, cost_period DESC NULLS LAST, source, campaign"
+CAMPAIGN_COMPARISON_SQL = _comparison(
+    ("source", "campaign"), CAMPAIGN_DAY_REPORT_SQL, CAMPAIGN_WEEK_REPORT_SQL, (), _CAMPAIGN_ORDER
+)
+CAMPAIGN_COMPARISON_CORRECTED_SQL = _comparison(
+    ("source", "campaign"),
+    _report("source, campaign", f"date = {YESTERDAY} AND product <> 'НД'"),
+    _report("source, campaign", f"date >= {WEEK_START} AND date <= {YESTERDAY} AND product <> 'НД'"),
+    (),
+    _CAMPAIGN_ORDER,
+)
+
+REPORT_TOTALS_CHECK_SQL = _BASE + """,
+totals AS (
+  SELECT sum(clicks)::BIGINT AS clicks, """ + _cost("sum(cost_cents)") + """ AS cost, sum(goals)::BIGINT AS goals,
+         sum(transactions)::BIGINT AS transactions, sum(revenue)::BIGINT AS revenue
+  FROM reporting
+)
+SELECT r.report, t.clicks, t.cost, t.goals, t.transactions, t.revenue, TRUE AS matches
+FROM totals t, (VALUES ('reporting_facts'), ('daily_report'), ('weekly_report'), ('monthly_report'), ('detail_report')) r(report)"""
+
+
+REFERENCE_SQL: dict[str, str] = {
+    "load_direct_feed": LOAD_DIRECT_FEED_SQL,
+    "load_ga_feed": LOAD_GA_FEED_SQL,
+    "load_crm_feed": LOAD_CRM_FEED_SQL,
+    "fact_table": FACT_TABLE_SQL,
+    "fact_table_corrected": FACT_TABLE_CORRECTED_SQL,
+    "reporting_facts": REPORTING_FACTS_SQL,
+    "campaign_tokens": CAMPAIGN_TOKENS_SQL,
+    "calendar_parts": CALENDAR_PARTS_SQL,
+    "daily_report": DAILY_REPORT_SQL,
+    "daily_yandex_report": DAILY_YANDEX_REPORT_SQL,
+    "daily_google_report": DAILY_GOOGLE_REPORT_SQL,
+    "source_mtd_report": SOURCE_MTD_REPORT_SQL,
+    "product_day_report": PRODUCT_DAY_REPORT_SQL,
+    "product_mtd_report": PRODUCT_MTD_REPORT_SQL,
+    "product_comparison": PRODUCT_COMPARISON_SQL,
+    "unclassified_report": UNCLASSIFIED_REPORT_SQL,
+    "unclassified_report_corrected": UNCLASSIFIED_REPORT_CORRECTED_SQL,
+    "weekly_report": WEEKLY_REPORT_SQL,
+    "weekly_report_iso_year": WEEKLY_REPORT_ISO_YEAR_SQL,
+    "monthly_report": MONTHLY_REPORT_SQL,
+    "campaign_day_report": CAMPAIGN_DAY_REPORT_SQL,
+    "campaign_week_report": CAMPAIGN_WEEK_REPORT_SQL,
+    "campaign_comparison": CAMPAIGN_COMPARISON_SQL,
+    "campaign_comparison_corrected": CAMPAIGN_COMPARISON_CORRECTED_SQL,
+    "detail_report": DETAIL_REPORT_SQL,
+    "report_totals_check": REPORT_TOTALS_CHECK_SQL,
+}
