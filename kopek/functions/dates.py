@@ -31,7 +31,7 @@ def parse_date(c: Column | str) -> Column:
 
 def try_parse_date(c: Column | str) -> Column:
     """Parses year-month-day text; other text gives null."""
-    return F.try_to_date(_col(c), F.lit(DATE_PATTERN))
+    return F.try_to_date(_col(c), DATE_PATTERN)
 
 
 def calendar_parts(date_col: Column | str = "date") -> dict[str, Column]:

@@ -73,10 +73,11 @@ def _zero() -> Column:
     return F.lit(0).cast("bigint")
 
 
-def fact_rows(loaded: LoadedFeeds, by: Sequence[str] = ()) -> DataFrame:
+def fact_rows(loaded: LoadedFeeds, by: Sequence[str] = (), origin: bool = False) -> DataFrame:
     """The three loaded feeds in one fact schema, repeats kept.
 
-    Cost is cut to cents and revenue to a whole number, row by row.
+    Cost is cut to cents and revenue to a whole number, row by row.  With
+    ``origin`` a column ``origin`` names the feed of each row.
     """
     direct = loaded.direct.select(
         *by, *FACT_KEYS,
@@ -97,6 +98,10 @@ def fact_rows(loaded: LoadedFeeds, by: Sequence[str] = ()) -> DataFrame:
         F.coalesce("transactions", _zero()).alias("transactions"),
         F.coalesce(cut_to_units("revenue"), _zero()).alias("revenue"),
     )
+    if origin:
+        direct = direct.withColumn("origin", F.lit("direct"))
+        ga = ga.withColumn("origin", F.lit("ga"))
+        crm = crm.withColumn("origin", F.lit("crm"))
     return direct.unionByName(ga).unionByName(crm)
 
 
@@ -106,6 +111,7 @@ def build_facts(
     rules: Rules = DEFAULT,
     by: Sequence[str] = (),
     excluded_terms: Sequence[str] = labels.EXCLUDED_CAMPAIGN_TERMS,
+    origin: bool = False,
 ) -> DataFrame:
     """The fact table: stacked feeds, exclusions, run-day drop, calendar, KPIs.
 
@@ -114,7 +120,7 @@ def build_facts(
     Null text becomes ``'0'``.  Columns: ``by``, the fact keys, calendar
     parts, the six measures (cost as ``cost_cents``) and the row KPIs.
     """
-    rows = fact_rows(loaded, by)
+    rows = fact_rows(loaded, by, origin)
     keep = F.col("campaign").isNotNull() & ~contains_any_ci("campaign", excluded_terms)
     if rules.corrected:
         keep = keep & (F.col("date") < as_of)

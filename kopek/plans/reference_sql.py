@@ -110,14 +110,15 @@ crm_loaded AS (
 ),
 fact_rows AS (
   SELECT date, campaign, device, source, placement, product, impressions, clicks,
-         trunc(cost * 100)::BIGINT AS cost_cents, 0::BIGINT AS goals, 0::BIGINT AS transactions, 0::BIGINT AS revenue
+         trunc(cost * 100)::BIGINT AS cost_cents, 0::BIGINT AS goals, 0::BIGINT AS transactions, 0::BIGINT AS revenue,
+         'direct' AS origin
   FROM direct_loaded
   UNION ALL
-  SELECT date, campaign, device, source, placement, product, 0, clicks, cost_cents, 0, 0, 0
+  SELECT date, campaign, device, source, placement, product, 0, clicks, cost_cents, 0, 0, 0, 'ga'
   FROM ga_loaded
   UNION ALL
   SELECT date, campaign, device, source, placement, product, 0, 0, 0,
-         coalesce(goals, 0), coalesce(transactions, 0), coalesce(trunc(revenue)::BIGINT, 0)
+         coalesce(goals, 0), coalesce(transactions, 0), coalesce(trunc(revenue)::BIGINT, 0), 'crm'
   FROM crm_loaded
 ),
 facts AS (
@@ -126,7 +127,7 @@ facts AS (
          campaign, coalesce(device, '0') AS device, coalesce(source, '0') AS source,
          coalesce(placement, '0') AS placement, coalesce(product, '0') AS product,
          impressions::BIGINT AS impressions, clicks::BIGINT AS clicks, cost_cents::BIGINT AS cost_cents,
-         goals::BIGINT AS goals, transactions::BIGINT AS transactions, revenue::BIGINT AS revenue
+         goals::BIGINT AS goals, transactions::BIGINT AS transactions, revenue::BIGINT AS revenue, origin
   FROM fact_rows
   WHERE campaign IS NOT NULL
     AND NOT (contains(lower(campaign), 'rko') OR contains(lower(campaign), 'stream') OR contains(lower(campaign), 'рко'))
@@ -297,6 +298,96 @@ SELECT r.report, t.clicks, t.cost, t.goals, t.transactions, t.revenue, TRUE AS m
 FROM totals t, (VALUES ('reporting_facts'), ('daily_report'), ('weekly_report'), ('monthly_report'), ('detail_report')) r(report)"""
 
 
+def _validate(feed: str) -> str:
+    date_text = "replace(date, ' 00:00:00', '')" if feed == "ga_spend" else "date"
+    parsed = f"try_strptime({date_text}, '%Y-%m-%d')::DATE"
+    null_key = "campaign_name IS NULL"
+    if feed != "crm_outcomes":
+        null_key += " OR device IS NULL OR source IS NULL OR placement IS NULL OR product IS NULL"
+    first = "WHEN date = (SELECT min(date) FROM crm_outcomes) THEN 'first_crm_day'" if feed == "crm_outcomes" else ""
+    paid = (
+        "WHEN source_medium IS NULL OR NOT contains(source_medium, 'google / cpc') THEN 'not_paid'"
+        if feed == "ga_spend" else ""
+    )
+    return f"""SELECT '{feed}' AS feed, CASE
+    WHEN date IS NULL THEN 'null_date'
+    WHEN {parsed} IS NULL THEN 'bad_date'
+    {first}
+    {paid}
+    WHEN {null_key} THEN 'null_key'
+    WHEN contains(lower(campaign_name), 'rko') OR contains(lower(campaign_name), 'stream')
+         OR contains(lower(campaign_name), 'рко') THEN 'excluded_campaign'
+    WHEN {parsed} = {AS_OF} THEN 'run_day'
+    ELSE 'accepted' END AS reason
+  FROM {feed}"""
+
+
+VALIDATE_FEEDS_SQL = f"""SELECT feed, reason, count(*)::BIGINT AS rows
+FROM ({_validate('direct_spend')} UNION ALL {_validate('ga_spend')} UNION ALL {_validate('crm_outcomes')})
+WHERE reason <> 'accepted'
+GROUP BY feed, reason"""
+
+_FEED_COLUMNS = {
+    "direct_spend": "date, campaign_name, ad_group_id, device, source, placement, product, impressions, clicks, cost, exported_at",
+    "ga_spend": "date, source_medium, campaign_name, device, source, placement, product, ga_impressions, ga_clicks, ga_cost, exported_at",
+    "crm_outcomes": "date, campaign_name, device, source, placement, product, goal, transactions, transaction_revenue, exported_at",
+}
+
+
+def _repeats(feed: str) -> str:
+    cols = _FEED_COLUMNS[feed]
+    return f"""SELECT '{feed}' AS feed, count(*) FILTER (WHERE n >= 2)::BIGINT AS repeated_groups,
+       coalesce(sum(n - 1) FILTER (WHERE n >= 2), 0)::BIGINT AS extra_rows
+FROM (SELECT count(*) AS n FROM {feed} GROUP BY {cols})"""
+
+
+FEED_REPEATED_ROWS_SQL = " UNION ALL ".join(f"({_repeats(f)})" for f in _FEED_COLUMNS)
+
+EXCLUDED_CAMPAIGNS_SQL = _BASE + """
+SELECT campaign,
+       CASE WHEN contains(lower(campaign), 'rko') THEN 'rko'
+            WHEN contains(lower(campaign), 'stream') THEN 'stream' ELSE 'рко' END AS term,
+       count(*)::BIGINT AS rows, sum(clicks)::BIGINT AS clicks, """ + _cost("sum(cost_cents)") + """ AS cost,
+       sum(goals)::BIGINT AS goals, sum(transactions)::BIGINT AS transactions, sum(revenue)::BIGINT AS revenue
+FROM fact_rows
+WHERE campaign IS NOT NULL
+  AND (contains(lower(campaign), 'rko') OR contains(lower(campaign), 'stream') OR contains(lower(campaign), 'рко'))
+GROUP BY campaign"""
+
+UNMATCHED_OUTCOMES_SQL = _BASE + """,
+spend_keys AS (
+  SELECT DISTINCT date, campaign, device, source, placement, product, 1 AS hit FROM facts WHERE origin <> 'crm'
+),
+outcomes AS (
+  SELECT f.date, f.goals, f.transactions, f.revenue, s.hit IS NULL AS unmatched
+  FROM facts f LEFT JOIN spend_keys s
+    ON f.date = s.date AND f.campaign = s.campaign AND f.device = s.device AND f.source = s.source
+   AND f.placement = s.placement AND f.product = s.product
+  WHERE f.origin = 'crm'
+)
+SELECT date, count(*)::BIGINT AS crm_rows,
+       count(*) FILTER (WHERE unmatched)::BIGINT AS unmatched_rows,
+       coalesce(sum(goals) FILTER (WHERE unmatched), 0)::BIGINT AS unmatched_goals,
+       coalesce(sum(transactions) FILTER (WHERE unmatched), 0)::BIGINT AS unmatched_transactions,
+       coalesce(sum(revenue) FILTER (WHERE unmatched), 0)::BIGINT AS unmatched_revenue
+FROM outcomes
+GROUP BY date"""
+
+
+def _lags(feed: str, amount: str) -> str:
+    date_text = "replace(date, ' 00:00:00', '')" if feed == "ga_spend" else "date"
+    return f"""SELECT '{feed}' AS feed, (exported_at::DATE - d)::INT AS lag_days, count(*)::BIGINT AS rows,
+       coalesce(sum({_nan_null(amount)}::DECIMAL(18,6)), 0)::DECIMAL(28,6) AS amount
+FROM (SELECT *, try_strptime({date_text}, '%Y-%m-%d')::DATE AS d FROM {feed})
+WHERE d IS NOT NULL
+GROUP BY 1, 2"""
+
+
+LATE_ROWS_BY_LAG_SQL = " UNION ALL ".join(
+    f"({_lags(f, a)})" for f, a in (("direct_spend", "cost"), ("ga_spend", "ga_cost"), ("crm_outcomes", "transaction_revenue"))
+)
+
+
 REFERENCE_SQL: dict[str, str] = {
     "load_direct_feed": LOAD_DIRECT_FEED_SQL,
     "load_ga_feed": LOAD_GA_FEED_SQL,
@@ -324,4 +415,9 @@ REFERENCE_SQL: dict[str, str] = {
     "campaign_comparison_corrected": CAMPAIGN_COMPARISON_CORRECTED_SQL,
     "detail_report": DETAIL_REPORT_SQL,
     "report_totals_check": REPORT_TOTALS_CHECK_SQL,
+    "validate_feeds": VALIDATE_FEEDS_SQL,
+    "feed_repeated_rows": FEED_REPEATED_ROWS_SQL,
+    "excluded_campaigns": EXCLUDED_CAMPAIGNS_SQL,
+    "unmatched_outcomes": UNMATCHED_OUTCOMES_SQL,
+    "late_rows_by_lag": LATE_ROWS_BY_LAG_SQL,
 }
