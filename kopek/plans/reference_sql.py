@@ -47,8 +47,18 @@ def _cost(cents: str) -> str:
     return f"({cents}::DECIMAL(20,0) * 0.01)::DECIMAL(20,2)"
 
 
-def _feeds_cte(corrected: bool = False) -> str:
-    """Loads of the three feeds and the fact rows, as CTEs."""
+FEEDS = ("direct_spend", "ga_spend", "crm_outcomes")
+
+
+def _feeds_cte(corrected: bool = False, src: dict | None = None, as_of: str = AS_OF, crm_keep: str | None = None) -> str:
+    """Loads of the three feeds and the fact rows, as CTEs.
+
+    ``src`` replaces a feed table by a subquery (rows seen by an earlier
+    run); ``crm_keep`` replaces the outcome feed's first-day condition.
+    """
+    src = {t: t for t in FEEDS} | (src or {})
+    if crm_keep is None:
+        crm_keep = "NOT contains(c.date, (SELECT min(date) FROM crm_src))"
     if corrected:
         dims = "coalesce(device, '0') AS device, coalesce(source, '0') AS source, coalesce(placement, '0') AS placement, coalesce(product, '0') AS product"
         key_filter = "date IS NOT NULL AND campaign_name IS NOT NULL"
@@ -65,7 +75,7 @@ def _feeds_cte(corrected: bool = False) -> str:
     return f"""
 direct_raw AS (
   SELECT date, campaign_name, {dims}, impressions, clicks, {_nan_null('cost')}::DECIMAL(18,6) AS cost
-  FROM direct_spend
+  FROM {src['direct_spend']}
 ),
 direct_groups AS (
   SELECT date, campaign_name, device, source, placement, product,
@@ -83,7 +93,7 @@ direct_loaded AS (
 ),
 ga_raw AS (
   SELECT date, source_medium, campaign_name, {dims}, ga_clicks, {_nan_null('ga_cost')}::DECIMAL(18,6) AS ga_cost
-  FROM ga_spend
+  FROM {src['ga_spend']}
 ),
 ga_groups AS (
   SELECT date, campaign_name, device, source, placement, product,
@@ -100,13 +110,13 @@ ga_loaded AS (
          trunc(raw_cost * 1.32 * 100)::BIGINT AS cost_cents
   FROM ga_groups
 ),
-crm_first AS (SELECT min(date) AS first_day FROM crm_outcomes),
+crm_src AS (SELECT * FROM {src['crm_outcomes']}),
 crm_loaded AS (
   SELECT strptime(c.date, '%Y-%m-%d')::DATE AS date, {crm_campaign} AS campaign, {crm_device} AS device,
          source, placement, product, goal AS goals, transactions,
          {_nan_null('transaction_revenue')}::DECIMAL(18,6) AS revenue
-  FROM crm_outcomes c, crm_first f
-  WHERE c.date IS NOT NULL AND NOT contains(c.date, f.first_day)
+  FROM crm_src c
+  WHERE c.date IS NOT NULL AND {crm_keep}
 ),
 fact_rows AS (
   SELECT date, campaign, device, source, placement, product, impressions, clicks,
@@ -131,7 +141,7 @@ facts AS (
   FROM fact_rows
   WHERE campaign IS NOT NULL
     AND NOT (contains(lower(campaign), 'rko') OR contains(lower(campaign), 'stream') OR contains(lower(campaign), 'рко'))
-    AND {'date < ' + AS_OF if corrected else 'date <> ' + AS_OF}
+    AND {'date < ' + as_of if corrected else 'date <> ' + as_of}
 )"""
 
 
@@ -388,6 +398,81 @@ LATE_ROWS_BY_LAG_SQL = " UNION ALL ".join(
 )
 
 
+def _seen_by(run_day: str) -> dict:
+    """Feed subqueries holding the rows exported by the end of ``run_day``."""
+    return {t: f"(SELECT * FROM {t} WHERE exported_at < (DATE '{run_day}' + INTERVAL 1 DAY))" for t in FEEDS}
+
+
+DAILY_REPORT_AS_KNOWN_AT_SQL = _report(
+    "date, weekday", order="date DESC",
+    base=_with(_feeds_cte(src=_seen_by("2020-12-01"), as_of="DATE '2020-12-01'"), _REPORTING_CTE),
+)
+
+
+def _run_day_sql(run_day: str, day_report: str, period_report: str, keys, day_keys, order) -> str:
+    """One run's comparison, computed from the rows it had seen."""
+    import datetime as _dt
+
+    r = _dt.date.fromisoformat(run_day)
+    y = (r - _dt.timedelta(days=1)).isoformat()
+    base = _with(_feeds_cte(src=_seen_by(run_day), as_of=f"DATE '{run_day}'"), _REPORTING_CTE)
+    day_sql = _report(day_report[0], day_report[1].format(y=y, r=run_day), base=base)
+    period_sql = _report(period_report[0], period_report[1].format(y=y, r=run_day), base=base)
+    inner = _comparison(keys, day_sql, period_sql, day_keys, order)
+    return f"SELECT DATE '{run_day}' AS run_day, * FROM ({inner})"
+
+
+def _backfill(day_report, period_report, keys, day_keys, order) -> str:
+    import datetime as _dt
+
+    days = [(_dt.date(2021, 1, 1) + _dt.timedelta(days=i)).isoformat() for i in range(14)]
+    return "\nUNION ALL\n".join(
+        f"({_run_day_sql(d, day_report, period_report, keys, day_keys, order)})" for d in days
+    )
+
+
+PRODUCT_COMPARISON_BACKFILL_SQL = _backfill(
+    ("date, product", "date = DATE '{y}'"),
+    ("product", "date >= date_trunc('month', DATE '{y}')::DATE"),
+    ("product",), ("date",), "product",
+)
+
+CAMPAIGN_COMPARISON_BACKFILL_SQL = _backfill(
+    ("source, campaign", "date = DATE '{y}' AND NOT contains(lower(product), 'нд')"),
+    ("source, campaign", "date >= (DATE '{r}' - INTERVAL 7 DAY)::DATE AND NOT contains(lower(product), 'нд')"),
+    ("source", "campaign"), (), _CAMPAIGN_ORDER,
+)
+
+
+def _first_seen(feed: str) -> str:
+    """Rows of ``feed`` that the run of the day after their date had seen."""
+    text = "replace(date, ' 00:00:00', '')" if feed == "ga_spend" else "date"
+    return (
+        f"(SELECT * FROM {feed} WHERE exported_at < "
+        f"(try_strptime({text}, '%Y-%m-%d')::DATE + INTERVAL 2 DAY))"
+    )
+
+
+_FIRST_CRM_KEEP = (
+    "NOT contains(c.date, (SELECT min(c2.date) FROM crm_outcomes c2 "
+    "WHERE c2.exported_at < (try_strptime(c.date, '%Y-%m-%d')::DATE + INTERVAL 2 DAY)))"
+)
+
+_FIRST_DAILY_SQL = _report(
+    "date, weekday",
+    base=_with(_feeds_cte(src={t: _first_seen(t) for t in FEEDS}, crm_keep=_FIRST_CRM_KEEP), _REPORTING_CTE),
+)
+
+LATE_REVISION_IMPACT_SQL = f"""SELECT f.date,
+       coalesce(s.cost, 0)::DECIMAL(20,2) AS cost_first, f.cost AS cost_final,
+       coalesce(s.goals, 0)::BIGINT AS goals_first, f.goals AS goals_final,
+       coalesce(s.transactions, 0)::BIGINT AS transactions_first, f.transactions AS transactions_final,
+       coalesce(s.revenue, 0)::BIGINT AS revenue_first, f.revenue AS revenue_final
+FROM ({DAILY_REPORT_SQL}) f LEFT JOIN ({_FIRST_DAILY_SQL}) s ON f.date = s.date
+WHERE f.date <= DATE '2021-01-12'
+ORDER BY f.date"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "load_direct_feed": LOAD_DIRECT_FEED_SQL,
     "load_ga_feed": LOAD_GA_FEED_SQL,
@@ -420,4 +505,8 @@ REFERENCE_SQL: dict[str, str] = {
     "excluded_campaigns": EXCLUDED_CAMPAIGNS_SQL,
     "unmatched_outcomes": UNMATCHED_OUTCOMES_SQL,
     "late_rows_by_lag": LATE_ROWS_BY_LAG_SQL,
+    "daily_report_as_known_at": DAILY_REPORT_AS_KNOWN_AT_SQL,
+    "product_comparison_backfill": PRODUCT_COMPARISON_BACKFILL_SQL,
+    "campaign_comparison_backfill": CAMPAIGN_COMPARISON_BACKFILL_SQL,
+    "late_revision_impact": LATE_REVISION_IMPACT_SQL,
 }
