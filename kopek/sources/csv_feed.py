@@ -38,8 +38,18 @@ def allow_charset(spark: SparkSession, encoding: str) -> str:
     return cs
 
 
-def _csv_options(sep: str, charset: str) -> dict[str, str]:
-    return {"header": "true", "sep": sep, "encoding": charset, "quote": '"', "escape": '"'}
+def csv_options(sep: str, charset: str) -> dict[str, str]:
+    # Spark trims white space around values on write by default; campaign
+    # names keep their trailing and no-break spaces.
+    return {
+        "header": "true",
+        "sep": sep,
+        "encoding": charset,
+        "quote": '"',
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    }
 
 
 def _typed(c: Column, dtype: T.DataType) -> Column:
@@ -72,7 +82,7 @@ def read_feed_csv(
     """
     charset = allow_charset(spark, encoding)
     raw = (
-        spark.read.options(**_csv_options(sep, charset))
+        spark.read.options(**csv_options(sep, charset))
         .option("multiLine", str(multiline).lower())
         .option("inferSchema", "false")
         .option("mode", "FAILFAST")
@@ -135,7 +145,7 @@ def write_report_csv(
         out = out.drop(*drop)
     seen = Observation()
     out = out.observe(seen, F.count(F.lit(1)).alias("rows"))
-    out.write.mode("overwrite").options(**_csv_options(sep, charset)).option("nullValue", "").csv(path)
+    out.write.mode("overwrite").options(**csv_options(sep, charset)).option("nullValue", "").csv(path)
     return int(seen.get["rows"])
 
 
