@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kopek.functions.dates import calendar_parts as calendar_columns
 from kopek.functions.dates import iso_week_year
-from kopek.operators.aggregate import REPORT_MEASURES
+from kopek.operators.aggregate import REPORT_MEASURES, sum_measures
 from kopek.operators.facts import (
     CORRECTED,
     DEFAULT,
@@ -28,6 +28,7 @@ from kopek.operators.facts import (
 from kopek.operators.feeds import load_crm, load_direct, load_ga
 from kopek.plans import reports as R
 from kopek.plans.context import RunParams, resolve_params
+from kopek.session import checkpoint_root
 from kopek.sources.tables import Feeds, read_feeds
 
 DateArg = _dt.date | str | None
@@ -263,10 +264,27 @@ def build_digest(reports: dict) -> DataFrame:
     return out
 
 
+def detail_sums(rows: DataFrame) -> DataFrame:
+    """Summed measures per finest reporting key (day, campaign, device,
+    source, placement, product).
+
+    Every report is a coarser sum of these, since all measures are additive
+    and every report filter is on columns of this grain.
+    """
+    return rows.groupBy(*R.DETAIL_KEYS).agg(*sum_measures())
+
+
 def report_digest(spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None) -> DataFrame:
-    """The daily summary mail's content as one long table."""
+    """The daily summary mail's content as one long table.
+
+    The nine reports share one pass over the feeds: the detail sums are
+    checkpointed to the session's checkpoint folder and each report sums
+    them further.
+    """
     feeds, params = _setup(spark, folder, as_of, history_from)
-    return build_digest(digest_reports(reporting_facts_of(feeds, params), params))
+    checkpoint_root(spark)
+    sums = detail_sums(reporting_facts_of(feeds, params)).checkpoint()
+    return build_digest(digest_reports(sums, params))
 
 
 # Checks -----------------------------------------------------------------------

@@ -45,8 +45,10 @@ class Report:
         """The report with ``row_no`` (1 = first in order), optionally only
         the first ``limit`` rows of each ``by`` group.
 
-        Spark pushes a per-partition limit below the window when ``limit``
-        is set, so only the top rows of each partition are shuffled.
+        Numbering needs each ``by`` group in one task, so it is meant for a
+        limit or for reports bounded by their keys (days, weeks, months,
+        sources, products).  With a limit Spark keeps only the top rows of
+        each partition before the shuffle.
         """
         w = Window.partitionBy(*self.by).orderBy(*self.order)
         out = self.frame.withColumn("row_no", F.row_number().over(w).cast("bigint"))
@@ -224,6 +226,14 @@ DETAIL_KEYS = ("date", "year", "month", "week", "day", "weekday", "campaign", "d
 
 
 def detail(facts: DataFrame, rules: Rules = DEFAULT, by: Sequence[str] = ()) -> Report:
-    """Finest grain: spend and outcomes of one day and key on one row."""
+    """Finest grain: spend and outcomes of one day and key on one row.
+
+    Latest day first.  The other keys break ties, so the range
+    partitioning of the sort can split a day that holds many rows.
+    """
     frame = summarize(facts, DETAIL_KEYS, **_kw(rules, by))
-    return Report("detail_report", frame, (F.col("date").desc(),), ROUND, by=tuple(by))
+    return Report("detail_report", frame, detail_order(), ROUND, by=tuple(by))
+
+
+def detail_order() -> tuple[Column, ...]:
+    return (F.col("date").desc(), *[F.col(k) for k in ("campaign", "device", "source", "placement", "product")])

@@ -27,13 +27,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kopek.operators.aggregate import sum_measures
 from kopek.operators.facts import CORRECTED, DEFAULT, Rules, public_facts, reporting_rows
 from kopek.plans.context import RunParams, resolve_params
-from kopek.plans.jobs import build_digest, digest_reports, facts_of
+from kopek.plans.jobs import build_digest, detail_sums, digest_reports, facts_of
 from kopek.functions.display import display_columns
 from kopek.plans import reports as R
-from kopek.plans.reports import DETAIL_KEYS, Report
+from kopek.plans.reports import Report
 from kopek.session import checkpoint_root
 from kopek.sources.csv_feed import write_report_csv
 from kopek.sources.tables import read_feeds
@@ -73,11 +72,6 @@ def _write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     return int(seen.get["rows"])
 
 
-def detail_sums(rows: DataFrame) -> DataFrame:
-    """Summed measures per finest reporting key."""
-    return rows.groupBy(*DETAIL_KEYS).agg(*sum_measures())
-
-
 def run_reports(sums: DataFrame, params: RunParams, rules: Rules, repaired: bool) -> dict[str, Report]:
     """The ten report files' reports, from the detail sums."""
     reports = digest_reports(sums, params, rules, repaired)

@@ -183,7 +183,7 @@ def stored_daily(live: LiveTables) -> DataFrame:
 
 
 def stored_detail(live: LiveTables) -> DataFrame:
-    return live.read(DETAIL).select(*R.DETAIL_KEYS, *REPORT_FIGURES).orderBy(F.col("date").desc())
+    return live.read(DETAIL).select(*R.DETAIL_KEYS, *REPORT_FIGURES).orderBy(*R.detail_order())
 
 
 def latest_export_day_in(spark: SparkSession, export_dirs: Mapping[str, str]) -> _dt.date:

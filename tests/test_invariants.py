@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from frames import diff, spark_rows
 from kopek.operators.aggregate import join_periods
 from kopek.plans import jobs
+from kopek.plans.jobs import detail_sums
 from kopek.plans import reports as R
 from kopek.plans.context import resolve_params
 from kopek.sources.tables import read_feeds
@@ -47,8 +48,6 @@ def test_one_pass_comparison_equals_full_outer_join(spark, small):
 
 
 def test_reports_from_detail_sums_equal_reports_from_rows(spark, small):
-    from kopek.plans.run import detail_sums
-
     facts, params = _facts(spark, small)
     sums = detail_sums(facts)
     a = params.as_of_col

@@ -162,3 +162,13 @@ def test_repeated_rows_count_again(spark):
     feeds = make_feeds(spark, direct=[direct_row(clicks=2, cost=1.5)] * 3)
     row = load_direct(feeds.direct).first()
     assert (row.clicks, row.cost) == (6, Decimal("4.500000"))
+
+
+def test_date_text_that_is_no_date_fails_the_load(spark):
+    import pytest
+
+    feeds = make_feeds(spark, direct=[direct_row(date="2021-13-45")])
+    with pytest.raises(Exception, match="CANNOT_PARSE_TIMESTAMP"):
+        load_direct(feeds.direct).collect()
+    unpadded = make_feeds(spark, direct=[direct_row(date="2021-1-5")])
+    assert load_direct(unpadded.direct).first().date == dt.date(2021, 1, 5)
