@@ -124,75 +124,116 @@ def _run_report(spark, folder, as_of, history_from, builder, needs_as_of: bool,
     return builder(facts, **options).ordered()
 
 
-def daily_report(spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None) -> DataFrame:
+def daily_report(
+    spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
+) -> DataFrame:
     """Daily totals and KPIs, latest day first."""
     return _run_report(spark, folder, as_of, history_from, R.daily, False)
 
-def daily_yandex_report(spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None) -> DataFrame:
+def daily_yandex_report(
+    spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
+) -> DataFrame:
     """Daily totals of Yandex rows, with the coarse cost-per-revenue figure."""
     return _run_report(spark, folder, as_of, history_from, R.daily_yandex, False)
 
-def daily_google_report(spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None) -> DataFrame:
+def daily_google_report(
+    spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
+) -> DataFrame:
     """Daily totals of Google rows."""
     return _run_report(spark, folder, as_of, history_from, R.daily_google, False)
 
-def source_mtd_report(spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None) -> DataFrame:
+def source_mtd_report(
+    spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
+) -> DataFrame:
     """Month-to-date totals per traffic source."""
     return _run_report(spark, folder, as_of, history_from, R.source_mtd, True)
 
-def product_day_report(spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None) -> DataFrame:
+def product_day_report(
+    spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
+) -> DataFrame:
     """Yesterday's totals per product."""
     return _run_report(spark, folder, as_of, history_from, R.product_day, True)
 
-def product_mtd_report(spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None) -> DataFrame:
+def product_mtd_report(
+    spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
+) -> DataFrame:
     """Month-to-date totals per product, highest cost first."""
     return _run_report(spark, folder, as_of, history_from, R.product_mtd, True)
 
-def product_comparison(spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None) -> DataFrame:
+def product_comparison(
+    spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
+) -> DataFrame:
     """Per product, yesterday beside month to date."""
     return _run_report(spark, folder, as_of, history_from, R.product_comparison, True)
 
-def unclassified_report(spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None) -> DataFrame:
+def unclassified_report(
+    spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
+) -> DataFrame:
     """Yesterday's unclassified campaigns, highest cost first."""
     return _run_report(spark, folder, as_of, history_from, R.unclassified, True)
 
-def unclassified_report_corrected(spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None) -> DataFrame:
+def unclassified_report_corrected(
+    spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
+) -> DataFrame:
     """Yesterday's campaigns whose product is exactly the unclassified label."""
     return _run_report(spark, folder, as_of, history_from, R.unclassified, True, exact_label=True)
 
-def weekly_report(spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None) -> DataFrame:
+def weekly_report(
+    spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
+) -> DataFrame:
     """Totals per calendar year and ISO week, latest week first."""
     return _run_report(spark, folder, as_of, history_from, R.weekly, False)
 
-def weekly_report_iso_year(spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None) -> DataFrame:
+def weekly_report_iso_year(
+    spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
+) -> DataFrame:
     """Totals per ISO week-numbering year and ISO week."""
     return _run_report(spark, folder, as_of, history_from, R.weekly, False, iso_year=True)
 
-def monthly_report(spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None) -> DataFrame:
+def monthly_report(
+    spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
+) -> DataFrame:
     """Totals per calendar month, latest first."""
     return _run_report(spark, folder, as_of, history_from, R.monthly, False)
 
-def campaign_day_report(spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None) -> DataFrame:
+def campaign_day_report(
+    spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
+) -> DataFrame:
     """Yesterday per source and campaign, classified products only."""
     return _run_report(spark, folder, as_of, history_from, R.campaign_day, True)
 
-def campaign_week_report(spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None) -> DataFrame:
+def campaign_week_report(
+    spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
+) -> DataFrame:
     """Last seven days per source and campaign, classified products only."""
     return _run_report(spark, folder, as_of, history_from, R.campaign_week, True)
 
-def campaign_comparison(spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None) -> DataFrame:
+def campaign_comparison(
+    spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
+) -> DataFrame:
     """Per source and campaign, yesterday beside the last seven days."""
     return _run_report(spark, folder, as_of, history_from, R.campaign_comparison, True)
 
-def campaign_comparison_corrected(spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None) -> DataFrame:
+def campaign_comparison_corrected(
+    spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
+) -> DataFrame:
     """Campaign comparison leaving out only the exact unclassified label, periods ending yesterday."""
     return _run_report(spark, folder, as_of, history_from, R.campaign_comparison, True, exact_label=True, bounded=True)
 
-def detail_report(spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None) -> DataFrame:
+def detail_report(
+    spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
+) -> DataFrame:
     """Finest-grain totals per day and key, spend and outcomes on one row."""
     return _run_report(spark, folder, as_of, history_from, R.detail, False)
 
 
+def geo_type_report(
+    spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
+) -> DataFrame:
+    """Month-to-date totals per campaign geo and campaign type."""
+    return _run_report(spark, folder, as_of, history_from, R.geo_type, True)
+
+
 def daily_report_display(
     spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
 ) -> DataFrame:
@@ -274,7 +315,9 @@ def detail_sums(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*R.DETAIL_KEYS).agg(*sum_measures())
 
 
-def report_digest(spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None) -> DataFrame:
+def report_digest(
+    spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
+) -> DataFrame:
     """The daily summary mail's content as one long table.
 
     The nine reports share one pass over the feeds: the detail sums are

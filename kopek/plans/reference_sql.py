@@ -262,6 +262,7 @@ CAMPAIGN_DAY_REPORT_SQL = _report(
 CAMPAIGN_WEEK_REPORT_SQL = _report(
     "source, campaign", f"date >= {WEEK_START} AND NOT contains(lower(product), 'нд')", "cost DESC, source, campaign"
 )
+GEO_TYPE_REPORT_SQL = _report("geo, campaign_type", f"date >= {MONTH_START}", "cost DESC, geo, campaign_type")
 DETAIL_REPORT_SQL = _report(
     "date, year, month, week, day, weekday, campaign, device, source, placement, product", order="date DESC"
 )
@@ -499,6 +500,7 @@ REFERENCE_SQL: dict[str, str] = {
     "campaign_comparison": CAMPAIGN_COMPARISON_SQL,
     "campaign_comparison_corrected": CAMPAIGN_COMPARISON_CORRECTED_SQL,
     "detail_report": DETAIL_REPORT_SQL,
+    "geo_type_report": GEO_TYPE_REPORT_SQL,
     "report_totals_check": REPORT_TOTALS_CHECK_SQL,
     "validate_feeds": VALIDATE_FEEDS_SQL,
     "feed_repeated_rows": FEED_REPEATED_ROWS_SQL,

@@ -168,6 +168,15 @@ def monthly(facts: DataFrame, rules: Rules = DEFAULT, by: Sequence[str] = ()) ->
     return Report("monthly_report", frame, (F.col("year").desc(), F.col("month").desc()), ROUND, by=tuple(by))
 
 
+def geo_type(facts: DataFrame, as_of: Column, rules: Rules = DEFAULT, by: Sequence[str] = ()) -> Report:
+    """Month to date per campaign geo and campaign type, as read from the
+    campaign names, highest cost first.  Names too short to carry a token
+    fall under a null geo or type."""
+    frame = summarize(facts, ("geo", "campaign_type"), F.col("date") >= month_start(as_of), **_kw(rules, by))
+    order = (F.col("cost").desc(), F.col("geo").asc_nulls_last(), F.col("campaign_type").asc_nulls_last())
+    return Report("geo_type_report", frame, order, FLOOR, by=tuple(by))
+
+
 def _classified(exact_label: bool) -> Column:
     if exact_label:
         return F.col("product") != labels.UNCLASSIFIED_PRODUCT

@@ -32,6 +32,7 @@ QUERIES = {
     "campaign_comparison": jobs.campaign_comparison,
     "campaign_comparison_corrected": jobs.campaign_comparison_corrected,
     "detail_report": jobs.detail_report,
+    "geo_type_report": jobs.geo_type_report,
     "report_totals_check": jobs.report_totals_check,
     "validate_feeds": audits.validate_feeds,
     "feed_repeated_rows": audits.feed_repeated_rows,
