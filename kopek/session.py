@@ -16,15 +16,22 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh local one if unset."""
+    """The shared checkpoint folder, set to a fresh local one if unset.
+
+    The folder named in ``spark.checkpoint.dir`` is used as it is, so jobs
+    that keep outputs per run day find them again from a new session.
+    Spark's own checkpoints (``DataFrame.checkpoint``) go to a subfolder of
+    it per Spark context.
+    """
     sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir().rstrip("/")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="kopek-checkpoints-"))
     return sc.getCheckpointDir().rstrip("/")
 
