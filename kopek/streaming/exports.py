@@ -67,29 +67,40 @@ def accounting_path(raw_dir: str) -> str:
     return f"{raw_dir}/_exports"
 
 
-def land_batch(batch: DataFrame, batch_id: int, raw_dir: str) -> None:
+def land_batch(batch: DataFrame, batch_id: int, raw_dir: str) -> set:
     """Appends one micro-batch to the raw tables and records its exports.
 
-    Replaying a batch replaces exactly what it wrote before.
+    Replaying a batch replaces exactly what it wrote before.  Returns the
+    distinct row dates of the batch (one value per calendar day).
     """
     for feed in FEED_NAMES:
         rows = feed_rows(batch, feed).withColumn(DAY, row_date(feed))
         (
-            # Range partitioning by date gives each file a narrow date range.
-            rows.repartitionByRange(DAY)
-            .sortWithinPartitions(DAY)
+            # Sorted by date inside each file, so Parquet row-group
+            # statistics let a later read of a few days skip the rest.
+            rows.sortWithinPartitions(DAY)
             .write.mode("overwrite")
             .parquet(f"{raw_path(raw_dir, feed)}/{BATCH}={batch_id}")
         )
     day = F.coalesce(*[F.when(F.col(FEED) == f, row_date(f)) for f in FEED_NAMES])
-    exports = batch.withColumn(DAY, day).groupBy(FEED, "exported_at").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(DAY).alias("dated_rows"),
-        F.min(DAY).alias("earliest_date"),
-        F.max(DAY).alias("latest_date"),
-        F.min("date").alias("earliest_text"),
+    per_day = (
+        batch.withColumn(DAY, day)
+        .groupBy(FEED, "exported_at", DAY)
+        .agg(F.count(F.lit(1)).alias("rows"), F.min("date").alias("earliest_text"))
+        .persist()
     )
-    exports.write.mode("overwrite").parquet(f"{accounting_path(raw_dir)}/{BATCH}={batch_id}")
+    try:
+        exports = per_day.groupBy(FEED, "exported_at").agg(
+            F.sum("rows").alias("rows"),
+            F.sum(F.when(F.col(DAY).isNotNull(), F.col("rows")).otherwise(0)).alias("dated_rows"),
+            F.min(DAY).alias("earliest_date"),
+            F.max(DAY).alias("latest_date"),
+            F.min("earliest_text").alias("earliest_text"),
+        )
+        exports.write.mode("overwrite").parquet(f"{accounting_path(raw_dir)}/{BATCH}={batch_id}")
+        return {r[DAY] for r in per_day.filter(F.col(DAY).isNotNull()).select(DAY).distinct().collect()}
+    finally:
+        per_day.unpersist()
 
 
 def raw_schema(feed: str) -> T.StructType:

@@ -38,7 +38,6 @@ from kopek.streaming.exports import (
     land_batch,
     read_accounting,
     read_raw_days,
-    row_date,
     run_to_end,
 )
 
@@ -48,15 +47,6 @@ DETAIL = "detail_report"
 OUTPUTS = (FACTS, DAILY, DETAIL)
 
 
-def touched_days(batch: DataFrame) -> set[_dt.date]:
-    """Distinct row dates in a micro-batch (one value per calendar day)."""
-    days = None
-    for feed in FEED_NAMES:
-        d = batch.filter(F.col("feed") == feed).select(row_date(feed).alias(DAY))
-        days = d if days is None else days.unionByName(d)
-    return {r[DAY] for r in days.filter(F.col(DAY).isNotNull()).distinct().collect()}
-
-
 def crm_first_days(spark: SparkSession, raw_dir: str, batch_id: int) -> tuple[str | None, str | None]:
     """The outcome feed's first day before and after ``batch_id``, from the
     per-export accounting (one row per export)."""
@@ -129,8 +119,7 @@ class LiveTables:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            land_batch(batch, batch_id, self.raw_dir)
-            days = touched_days(batch)
+            days = land_batch(batch, batch_id, self.raw_dir)
         finally:
             batch.unpersist()
         before, after = crm_first_days(self.spark, self.raw_dir, batch_id)
