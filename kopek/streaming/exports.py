@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,12 +68,27 @@ def accounting_path(raw_dir: str) -> str:
     return f"{raw_dir}/_exports"
 
 
+def applied_exports(spark: SparkSession, raw_dir: str, before_batch: int) -> DataFrame | None:
+    """``feed, exported_at`` of every export landed by an earlier batch, or
+    None before the first batch."""
+    try:
+        acc = read_accounting(spark, raw_dir)
+    except AnalysisException:
+        return None
+    return acc.filter(F.col(BATCH) < before_batch).select(FEED, "exported_at").distinct()
+
+
 def land_batch(batch: DataFrame, batch_id: int, raw_dir: str) -> set:
     """Appends one micro-batch to the raw tables and records its exports.
 
-    Replaying a batch replaces exactly what it wrote before.  Returns the
-    distinct row dates of the batch (one value per calendar day).
+    An export already landed by an earlier batch (delivered again under
+    another file name) is skipped.  Replaying a batch replaces exactly what
+    it wrote before.  Returns the distinct row dates of the landed rows (one
+    value per calendar day).
     """
+    applied = applied_exports(batch.sparkSession, raw_dir, batch_id)
+    if applied is not None:
+        batch = batch.join(applied, [FEED, "exported_at"], "left_anti")
     for feed in FEED_NAMES:
         rows = feed_rows(batch, feed).withColumn(DAY, row_date(feed))
         (

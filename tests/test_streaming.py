@@ -67,6 +67,21 @@ def test_applying_again_changes_nothing(spark, small, live_run):
     assert diff(spark_rows(stored_facts(again)), before) == ""
 
 
+def test_an_export_delivered_again_is_skipped(spark, small, tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("again"))
+    dirs = add_export_files(spark, small, f"{root}/exports", 2, 1_000_000)
+    first = keep_current(spark, dirs, f"{root}/live", as_of=dt.date(2021, 1, 14))
+    before = spark_rows(stored_facts(first))
+    for feed in FEED_NAMES:
+        for f in glob.glob(f"{dirs[feed]}/*.parquet"):
+            copy = f.replace(".parquet", "-again.parquet")
+            with open(f, "rb") as src, open(copy, "wb") as dst:
+                dst.write(src.read())
+            os.utime(copy, (2_000_000, 2_000_000))
+    again = keep_current(spark, dirs, f"{root}/live", as_of=dt.date(2021, 1, 14))
+    assert diff(spark_rows(stored_facts(again)), before) == ""
+
+
 def test_landing_accounts_for_every_export_once(spark, small, live_run):
     root, dirs, _ = live_run
     acc = land_exports(spark, dirs, f"{root}/landing", max_files_per_trigger=1)
