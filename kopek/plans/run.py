@@ -23,6 +23,7 @@ after a run that stopped part-way, leaves exactly that rerun's outputs.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from kopek.functions.display import display_columns
 from kopek.plans import reports as R
 from kopek.plans.reports import Report
 from kopek.session import checkpoint_root
-from kopek.sources.csv_feed import write_report_csv
+from kopek.sources.csv_feed import allow_charset, write_report_csv
 from kopek.sources.tables import read_feeds
 
 DateArg = _dt.date | str | None
@@ -56,6 +57,11 @@ REPORT_FILES = (
 # Reports too large to pass through one task are written as several files.
 PARTITIONED_FILES = frozenset({"detail_report"})
 
+REPORT_ENCODING = "cp1251"
+
+# Output writes of one run that Spark may run at the same time.
+PARALLEL_WRITES = 4
+
 
 def default_out_dir(spark: SparkSession, params: RunParams, corrected: bool) -> str:
     name = "daily_report_run_corrected" if corrected else "daily_report_run"
@@ -90,9 +96,11 @@ def write_report_file(report: Report, path: str) -> int:
         if report.hidden:
             ordered = ordered.drop(*report.hidden)
         shown = ordered.select(*display_columns(ordered, report.cps_style))
-        return write_report_csv(shown, path, single_file=False)
+        return write_report_csv(shown, path, encoding=REPORT_ENCODING, single_file=False)
     shown = report.display().drop(*report.by)
-    return write_report_csv(shown, path, order=[F.col("row_no")], single_file=True, drop=("row_no",))
+    return write_report_csv(
+        shown, path, encoding=REPORT_ENCODING, order=[F.col("row_no")], single_file=True, drop=("row_no",)
+    )
 
 
 def daily_run(
@@ -121,9 +129,14 @@ def daily_run(
     sums = spark.read.parquet(f"{stage}/detail_sums")
 
     reports = run_reports(sums, params, rules, repaired=corrected)
-    for name in REPORT_FILES:
-        counts[name] = write_report_file(reports[name], f"{out}/{name}")
-    counts["report_digest"] = _write_parquet(build_digest(reports), f"{out}/report_digest")
+    # The report files and the digest are independent small jobs over the
+    # detail sums; Spark runs jobs submitted from several threads at once.
+    allow_charset(spark, REPORT_ENCODING)
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        pending = {name: pool.submit(write_report_file, reports[name], f"{out}/{name}") for name in REPORT_FILES}
+        pending["report_digest"] = pool.submit(_write_parquet, build_digest(reports), f"{out}/report_digest")
+        for name, future in pending.items():
+            counts[name] = future.result()
 
     return spark.createDataFrame(
         [(name, int(n)) for name, n in counts.items()], "output string, row_count bigint"
