@@ -28,7 +28,7 @@ from kopek.operators.facts import (
 from kopek.operators.feeds import load_crm, load_direct, load_ga
 from kopek.plans import reports as R
 from kopek.plans.context import RunParams, resolve_params
-from kopek.session import checkpoint_root
+from kopek.session import work_dir
 from kopek.sources.tables import Feeds, read_feeds
 
 DateArg = _dt.date | str | None
@@ -321,13 +321,13 @@ def report_digest(
     """The daily summary mail's content as one long table.
 
     The nine reports share one pass over the feeds: the detail sums are
-    checkpointed to the session's checkpoint folder and each report sums
-    them further.
+    written once as a table under the checkpoint folder, and each report
+    sums them further.
     """
     feeds, params = _setup(spark, folder, as_of, history_from)
-    checkpoint_root(spark)
-    sums = detail_sums(reporting_facts_of(feeds, params)).checkpoint()
-    return build_digest(digest_reports(sums, params))
+    path = f"{work_dir(spark, 'report_digest')}/detail_sums"
+    detail_sums(reporting_facts_of(feeds, params)).write.mode("overwrite").parquet(path)
+    return build_digest(digest_reports(spark.read.parquet(path), params))
 
 
 # Checks -----------------------------------------------------------------------
