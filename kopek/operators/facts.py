@@ -177,14 +177,3 @@ def reporting_rows(
         F.col("product")
     )
     return kept.withColumn("product", override).withColumns(campaign_tokens("campaign"))
-
-
-def compute_reporting_facts(
-    feeds: Feeds,
-    as_of: Column,
-    history_from: Column,
-    rules: Rules = DEFAULT,
-) -> DataFrame:
-    """Raw feeds to reporting rows in one plan."""
-    loaded = load_feeds(feeds, rules)
-    return reporting_rows(build_facts(loaded, as_of, rules), history_from)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kopek.plans import reports as R
-from kopek.plans.jobs import _setup, reporting_facts_of
+from kopek.plans.jobs import open_run, reporting_facts_of
 from kopek.session import work_dir
 from kopek.sources.csv_feed import read_text_lines, write_report_csv
 
@@ -30,7 +30,7 @@ def daily_report_file_lines(
     The file is one headed, ``;``-separated file in ``encoding``, replacing
     any earlier file at ``out_dir``.
     """
-    feeds, params = _setup(spark, folder, as_of, history_from)
+    feeds, params = open_run(spark, folder, as_of, history_from)
     shown = R.daily(reporting_facts_of(feeds, params)).display()
     path = out_dir or f"{work_dir(spark, 'report_files')}/daily_report"
     write_report_csv(shown, path, encoding=encoding, order=[F.col("row_no")], single_file=True, drop=("row_no",))

@@ -16,8 +16,11 @@ from kopek.operators.facts import DEFAULT, LoadedFeeds, build_facts, reporting_r
 from kopek.operators.feeds import load_crm, load_direct, load_ga
 from kopek.operators.snapshots import (
     RUN_DAY,
+    crm_first_day_by_run_day,
     expand_feeds,
+    export_day,
     exported_by,
+    row_date,
     run_day_range,
     with_first_days,
 )
@@ -146,28 +149,51 @@ def late_revision_impact(
     current report.
 
     The first report of day ``d`` is the run of ``d + 1``; it saw the rows
-    dated ``d`` exported before ``d + 2``.  Each row belongs to exactly one
-    such run (its own date plus one), so the fan-out is one copy per row.
+    dated ``d`` exported before ``d + 2``.  The current report is the run of
+    ``as_of`` over all rows.  Both come from one pass over the feeds: each
+    raw row is copied to at most two run days (its date plus one, if it was
+    exported by then, and ``as_of``) and every step groups by run day.
     Days run from ``history_from`` to ``as_of`` minus two.
     """
     feeds = read_feeds(spark, folder)
     params = resolve_params(feeds, as_of, history_from)
     first_run = params.history_from + _dt.timedelta(days=1)
     last_run = params.as_of - _dt.timedelta(days=1)
-    first_facts = run_day_facts(
-        feeds, run_day_range(spark, first_run, last_run), first_run, last_run,
-        lambda d: F.date_add(d, 1), params.history_from, lambda d: F.date_add(d, 1),
-    ).filter(F.col("date") == F.date_sub(F.col(RUN_DAY), 1))
-    first = R.daily(first_facts).frame.select("date", *[F.col(m).alias(f"{m}_first") for m in REVISED])
-    final = (
-        R.daily(reporting_facts_of(feeds, params)).frame
-        .filter(F.col("date") <= F.lit(params.as_of - _dt.timedelta(days=2)))
-        .select("date", *[F.col(m).alias(f"{m}_final") for m in REVISED])
+    final = F.lit(params.as_of)
+
+    def expand(name: str, df: DataFrame) -> DataFrame:
+        first = F.date_add(row_date(name), 1)
+        seen = (export_day() <= first) & (first >= F.lit(first_run)) & (first <= F.lit(last_run))
+        days = F.when(seen, F.array(first, final)).otherwise(F.array(final))
+        return df.withColumn(RUN_DAY, F.explode(days))
+
+    # The current run sees every row, so its outcome first day is the
+    # smallest date of the whole feed.
+    first_days = crm_first_day_by_run_day(feeds.crm, run_day_range(spark, first_run, last_run)).unionByName(
+        feeds.crm.agg(F.min("date").alias("first_day")).select(final.alias(RUN_DAY), "first_day")
     )
-    joined = final.join(first, "date", "left")
+    expanded = feeds.map(expand)
+    crm = expanded.crm.join(F.broadcast(first_days), RUN_DAY)
+    loaded = LoadedFeeds(
+        load_direct(expanded.direct, by=BY_RUN),
+        load_ga(expanded.ga, by=BY_RUN),
+        load_crm(crm, first_day=F.col("first_day"), by=BY_RUN),
+    )
+    facts = reporting_rows(build_facts(loaded, F.col(RUN_DAY), DEFAULT, by=BY_RUN), F.lit(params.history_from))
+    last_day = F.lit(params.as_of - _dt.timedelta(days=2))
+    sums = R.daily(facts.filter(F.col("date") <= last_day), by=BY_RUN).frame
+    is_first = F.col(RUN_DAY) == F.date_add(F.col("date"), 1)
+    is_final = F.col(RUN_DAY) == final
+    aggs = []
+    for m in REVISED:
+        aggs.append(F.sum(F.when(is_first, F.col(m))).alias(f"{m}_first"))
+        aggs.append(F.sum(F.when(is_final, F.col(m))).alias(f"{m}_final"))
+    per_day = sums.groupBy("date").agg(*aggs).filter(F.col("cost_final").isNotNull())
     cols = ["date"]
     for m in REVISED:
-        zero = F.lit(0).cast("decimal(20,2)" if m == "cost" else "bigint")
-        cols += [F.coalesce(F.col(f"{m}_first"), zero).alias(f"{m}_first"), F.col(f"{m}_final")]
-    return joined.select(*cols).orderBy("date")
-
+        t = "decimal(20,2)" if m == "cost" else "bigint"
+        cols += [
+            F.coalesce(F.col(f"{m}_first"), F.lit(0)).cast(t).alias(f"{m}_first"),
+            F.col(f"{m}_final").cast(t).alias(f"{m}_final"),
+        ]
+    return per_day.select(*cols).orderBy("date")

@@ -34,7 +34,9 @@ from kopek.sources.tables import Feeds, read_feeds
 DateArg = _dt.date | str | None
 
 
-def _setup(spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None):
+def open_run(spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None):
+    """The feeds in ``folder`` and the run parameters, the run day filled in
+    from the feeds when not given."""
     feeds = read_feeds(spark, folder)
     return feeds, resolve_params(feeds, as_of, history_from)
 
@@ -73,13 +75,13 @@ def load_crm_feed(spark: SparkSession, folder: str) -> DataFrame:
 def fact_table(spark: SparkSession, folder: str, as_of: DateArg = None) -> DataFrame:
     """All feed rows with calendar parts and row KPIs, before the history
     floor and the product override."""
-    feeds, params = _setup(spark, folder, as_of)
+    feeds, params = open_run(spark, folder, as_of)
     return public_facts(facts_of(feeds, params))
 
 
 def fact_table_corrected(spark: SparkSession, folder: str, as_of: DateArg = None) -> DataFrame:
     """The fact table under the corrected rules, with the ISO week year."""
-    feeds, params = _setup(spark, folder, as_of)
+    feeds, params = open_run(spark, folder, as_of)
     return public_facts(facts_of(feeds, params, CORRECTED), CORRECTED)
 
 
@@ -87,7 +89,7 @@ def reporting_facts(
     spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
 ) -> DataFrame:
     """The shared reporting rows: history floor, product override, tokens."""
-    feeds, params = _setup(spark, folder, as_of, history_from)
+    feeds, params = open_run(spark, folder, as_of, history_from)
     return public_facts(reporting_facts_of(feeds, params), tokens=True)
 
 
@@ -96,7 +98,7 @@ def campaign_tokens(
 ) -> DataFrame:
     """Campaign dimension: geo, type and subtype of each reporting campaign,
     with its number of reporting rows."""
-    feeds, params = _setup(spark, folder, as_of, history_from)
+    feeds, params = open_run(spark, folder, as_of, history_from)
     rows = reporting_facts_of(feeds, params)
     return rows.groupBy("campaign").agg(
         *[F.first(t).alias(t) for t in TOKENS], F.count(F.lit(1)).alias("rows")
@@ -107,7 +109,7 @@ def calendar_parts(
     spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
 ) -> DataFrame:
     """Calendar dimension of the reporting dates, with the ISO week year."""
-    feeds, params = _setup(spark, folder, as_of, history_from)
+    feeds, params = open_run(spark, folder, as_of, history_from)
     dates = reporting_facts_of(feeds, params).select("date").distinct()
     parts = [c.alias(n) for n, c in calendar_columns("date").items()]
     return dates.select("date", *parts, iso_week_year("date").alias("iso_year"))
@@ -117,7 +119,7 @@ def calendar_parts(
 
 
 def _run_report(spark, folder, as_of, history_from, builder, needs_as_of: bool, **options) -> DataFrame:
-    feeds, params = _setup(spark, folder, as_of, history_from)
+    feeds, params = open_run(spark, folder, as_of, history_from)
     facts = reporting_facts_of(feeds, params)
     if needs_as_of:
         return builder(facts, params.as_of_col, **options).ordered()
@@ -238,7 +240,7 @@ def daily_report_display(
     spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
 ) -> DataFrame:
     """The daily report in display text, numbered in report order."""
-    feeds, params = _setup(spark, folder, as_of, history_from)
+    feeds, params = open_run(spark, folder, as_of, history_from)
     report = R.daily(reporting_facts_of(feeds, params))
     return report.display()
 
@@ -324,7 +326,7 @@ def report_digest(
     written once as a table under the checkpoint folder, and each report
     sums them further.
     """
-    feeds, params = _setup(spark, folder, as_of, history_from)
+    feeds, params = open_run(spark, folder, as_of, history_from)
     path = f"{work_dir(spark, 'report_digest')}/detail_sums"
     detail_sums(reporting_facts_of(feeds, params)).write.mode("overwrite").parquet(path)
     return build_digest(digest_reports(spark.read.parquet(path), params))
@@ -341,7 +343,7 @@ def report_totals_check(
     Each report is aggregated independently, then summed; ``matches`` is
     true where a report's five totals equal those of the reporting rows.
     """
-    feeds, params = _setup(spark, folder, as_of, history_from)
+    feeds, params = open_run(spark, folder, as_of, history_from)
     facts = reporting_facts_of(feeds, params)
     base = public_facts(facts, tokens=True)
     tables = {
