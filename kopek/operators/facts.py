@@ -17,8 +17,9 @@ from kopek import labels
 from kopek.functions.dates import calendar_parts, iso_week_year
 from kopek.functions.kpi import KPI_COLUMNS, kpi_columns
 from kopek.functions.money import cents_to_decimal, cut_to_cents, cut_to_units
-from kopek.functions.text import campaign_tokens, contains_any_ci, contains_ci
+from kopek.functions.text import campaign_tokens, contains_ci
 from kopek.operators.feeds import crm_first_day, load_crm, load_direct, load_ga
+from kopek.operators.filters import drop_current_day, drop_from_current_day, exclude_campaigns, since_date, stack_feeds
 from kopek.sources.tables import Feeds
 
 FACT_KEYS = ("date", "campaign", "device", "source", "placement", "product")
@@ -102,7 +103,7 @@ def fact_rows(loaded: LoadedFeeds, by: Sequence[str] = (), origin: bool = False)
         direct = direct.withColumn("origin", F.lit("direct"))
         ga = ga.withColumn("origin", F.lit("ga"))
         crm = crm.withColumn("origin", F.lit("crm"))
-    return direct.unionByName(ga).unionByName(crm)
+    return stack_feeds(direct, ga, crm)
 
 
 def build_facts(
@@ -120,13 +121,12 @@ def build_facts(
     Null text becomes ``'0'``.  Columns: ``by``, the fact keys, calendar
     parts, the six measures (cost as ``cost_cents``) and the row KPIs.
     """
-    rows = fact_rows(loaded, by, origin)
-    keep = F.col("campaign").isNotNull() & ~contains_any_ci("campaign", excluded_terms)
+    rows = exclude_campaigns(fact_rows(loaded, by, origin), excluded_terms)
     if rules.corrected:
-        keep = keep & (F.col("date") < as_of)
+        rows = drop_from_current_day(rows, as_of)
     else:
-        keep = keep & (F.col("date") != as_of)
-    facts = rows.filter(keep).fillna(labels.MISSING_TEXT, subset=list(TEXT_KEYS))
+        rows = drop_current_day(rows, as_of)
+    facts = rows.fillna(labels.MISSING_TEXT, subset=list(TEXT_KEYS))
     parts = calendar_parts("date")
     if rules.corrected:
         parts["week_year"] = iso_week_year("date")
@@ -172,7 +172,7 @@ def reporting_rows(
     pandemic label where the campaign mentions the pandemic in any case, and
     the campaign name is split into geo, type and subtype.
     """
-    kept = facts.filter(F.col("date") >= history_from)
+    kept = since_date(facts, history_from)
     override = F.when(contains_ci("campaign", pandemic_term), F.lit(pandemic_product)).otherwise(
         F.col("product")
     )

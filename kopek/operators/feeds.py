@@ -20,6 +20,7 @@ from kopek import labels
 from kopek.functions.dates import parse_date
 from kopek.functions.money import apply_markup, cents_to_decimal, exact_amount
 from kopek.functions.text import strip_text
+from kopek.operators.filters import drop_earliest_day
 
 RAW_KEYS = ("date", "campaign_name", "device", "source", "placement", "product")
 DIMENSIONS = ("device", "source", "placement", "product")
@@ -140,7 +141,7 @@ def load_crm(
     if clean_like_ga:
         campaign = strip_text(campaign, labels.GA_CAMPAIGN_SUFFIX)
         device = F.lower(device)
-    kept = raw.filter(F.col("date").isNotNull() & ~F.col("date").contains(first_day))
+    kept = drop_earliest_day(raw, "date", first_day)
     return kept.select(
         *by,
         parse_date("date").alias("date"),

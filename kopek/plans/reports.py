@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kopek import labels
-from kopek.functions.dates import iso_week_year, month_start, trailing_start, yesterday
+from kopek.functions.dates import iso_week_year, yesterday
 from kopek.functions.display import FLOOR, ROUND, display_columns
 from kopek.functions.text import contains_ci
 from kopek.operators.aggregate import compare_periods, summarize
 from kopek.operators.facts import DEFAULT, Rules
+from kopek.operators.filters import is_month_to_date, is_previous_day, is_trailing_days
 
 
 @dataclass(frozen=True)
@@ -90,19 +91,19 @@ def daily_google(facts: DataFrame, rules: Rules = DEFAULT, by: Sequence[str] = (
 
 def source_mtd(facts: DataFrame, as_of: Column, rules: Rules = DEFAULT, by: Sequence[str] = ()) -> Report:
     """Month to date per source; no upper date bound."""
-    frame = summarize(facts, ("source",), F.col("date") >= month_start(as_of), **_kw(rules, by))
+    frame = summarize(facts, ("source",), is_month_to_date(as_of), **_kw(rules, by))
     return Report("source_mtd_report", frame, (F.col("source").desc(),), FLOOR, by=tuple(by))
 
 
 def product_day(facts: DataFrame, as_of: Column, rules: Rules = DEFAULT, by: Sequence[str] = ()) -> Report:
     """Yesterday per product."""
-    frame = summarize(facts, ("date", "product"), F.col("date") == yesterday(as_of), **_kw(rules, by))
+    frame = summarize(facts, ("date", "product"), is_previous_day(as_of), **_kw(rules, by))
     return Report("product_day_report", frame, (F.col("date").desc(), F.col("product")), FLOOR, by=tuple(by))
 
 
 def product_mtd(facts: DataFrame, as_of: Column, rules: Rules = DEFAULT, by: Sequence[str] = ()) -> Report:
     """Month to date per product, highest cost first."""
-    frame = summarize(facts, ("product",), F.col("date") >= month_start(as_of), **_kw(rules, by))
+    frame = summarize(facts, ("product",), is_month_to_date(as_of), **_kw(rules, by))
     return Report("product_mtd_report", frame, (F.col("cost").desc(), F.col("product")), FLOOR, by=tuple(by))
 
 
@@ -112,8 +113,8 @@ def product_comparison(facts: DataFrame, as_of: Column, rules: Rules = DEFAULT,
     frame = compare_periods(
         facts,
         ("product",),
-        F.col("date") == yesterday(as_of),
-        F.col("date") >= month_start(as_of),
+        is_previous_day(as_of),
+        is_month_to_date(as_of),
         day_keys=("date",),
         **_kw(rules, by),
     )
@@ -135,7 +136,7 @@ def unclassified(
     any case and is not branded (so ``Аренда`` counts); ``exact_label``
     takes only the label itself.
     """
-    where = (F.col("date") == yesterday(as_of)) & _unclassified_filter(exact_label)
+    where = (is_previous_day(as_of)) & _unclassified_filter(exact_label)
     frame = summarize(facts, ("source", "campaign"), where, **_kw(rules, by))
     return Report(
         "unclassified_report",
@@ -172,7 +173,7 @@ def geo_type(facts: DataFrame, as_of: Column, rules: Rules = DEFAULT, by: Sequen
     """Month to date per campaign geo and campaign type, as read from the
     campaign names, highest cost first.  Names too short to carry a token
     fall under a null geo or type."""
-    frame = summarize(facts, ("geo", "campaign_type"), F.col("date") >= month_start(as_of), **_kw(rules, by))
+    frame = summarize(facts, ("geo", "campaign_type"), is_month_to_date(as_of), **_kw(rules, by))
     order = (F.col("cost").desc(), F.col("geo").asc_nulls_last(), F.col("campaign_type").asc_nulls_last())
     return Report("geo_type_report", frame, order, FLOOR, by=tuple(by))
 
@@ -189,7 +190,7 @@ def _campaign_order() -> tuple[Column, ...]:
 
 def campaign_day(facts: DataFrame, as_of: Column, rules: Rules = DEFAULT, by: Sequence[str] = ()) -> Report:
     """Yesterday per source and campaign, classified products only."""
-    where = (F.col("date") == yesterday(as_of)) & _classified(False)
+    where = (is_previous_day(as_of)) & _classified(False)
     frame = summarize(facts, ("source", "campaign"), where, **_kw(rules, by))
     return Report("campaign_day_report", frame, _campaign_order(), FLOOR, by=tuple(by))
 
@@ -197,7 +198,7 @@ def campaign_day(facts: DataFrame, as_of: Column, rules: Rules = DEFAULT, by: Se
 def campaign_week(facts: DataFrame, as_of: Column, rules: Rules = DEFAULT, by: Sequence[str] = ()) -> Report:
     """The last seven days per source and campaign, classified products only;
     no upper date bound."""
-    where = (F.col("date") >= trailing_start(as_of, labels.TRAILING_DAYS)) & _classified(False)
+    where = (is_trailing_days(as_of)) & _classified(False)
     frame = summarize(facts, ("source", "campaign"), where, **_kw(rules, by))
     return Report("campaign_week_report", frame, _campaign_order(), FLOOR, by=tuple(by))
 
@@ -216,11 +217,11 @@ def campaign_comparison(
     ``bounded`` ends the seven-day period at yesterday.
     """
     keep = _classified(exact_label)
-    period = F.col("date") >= trailing_start(as_of, labels.TRAILING_DAYS)
+    period = is_trailing_days(as_of)
     if bounded:
         period = period & (F.col("date") <= yesterday(as_of))
     frame = compare_periods(
-        facts, ("source", "campaign"), (F.col("date") == yesterday(as_of)) & keep, period & keep, **_kw(rules, by)
+        facts, ("source", "campaign"), (is_previous_day(as_of)) & keep, period & keep, **_kw(rules, by)
     )
     order = (
         F.col("cost_day").desc_nulls_last(),

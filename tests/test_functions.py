@@ -76,3 +76,32 @@ def test_display_rules(spark):
         display_value(F.col("cost"), "cr_day", T.DecimalType(20, 2), ROUND),
     ).first()
     assert tuple(got) == ("247", "246", "2", "4", "1,234,567.80", "1,234", "-2", "1,234,567.80")
+
+
+def test_named_filters(spark):
+    from kopek.operators.filters import (
+        drop_current_day, drop_earliest_day, exclude_matching, keep_matching, month_to_date,
+        previous_day, since_date, stack_feeds, trailing_days,
+    )
+
+    days = [dt.date(2020, 12, 31), dt.date(2021, 1, 1), dt.date(2021, 1, 6), dt.date(2021, 1, 7),
+            dt.date(2021, 1, 13), dt.date(2021, 1, 14), dt.date(2021, 1, 15), None]
+    df = spark.createDataFrame([(d,) for d in days], "date date")
+
+    def got(frame):
+        return sorted(r.date for r in frame.collect())
+
+    as_of = "2021-01-14"
+    assert got(previous_day(df, as_of)) == [dt.date(2021, 1, 13)]
+    assert got(month_to_date(df, as_of)) == days[1:7]
+    assert got(trailing_days(df, as_of)) == days[3:7]
+    assert got(drop_current_day(df, as_of)) == [d for d in days if d and d != dt.date(2021, 1, 14)]
+    assert got(since_date(df, "2021-01-07")) == days[3:7]
+    text = spark.createDataFrame([("Google / CPC",), ("google / cpc",), ("РКО",), (None,)], "t string")
+    assert [r.t for r in keep_matching(text, "t", "google / cpc", ignore_case=False).collect()] == ["google / cpc"]
+    assert [r.t for r in exclude_matching(text, "t", ("рко",)).collect()] == ["Google / CPC", "google / cpc"]
+    dated = spark.createDataFrame([("2020-02-24",), ("2020-02-24",), ("2020-02-25",), (None,)], "date string")
+    assert [r.date for r in drop_earliest_day(dated).collect()] == ["2020-02-25"]
+    a = spark.createDataFrame([(1, "x")], "n int, s string")
+    b = spark.createDataFrame([(2,)], "n int")
+    assert sorted(tuple(r) for r in stack_feeds(a, b).collect()) == [(1, "x"), (2, None)]
