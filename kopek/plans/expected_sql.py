@@ -1,4 +1,4 @@
-"""Reference SQL for the report queries, in DuckDB's dialect.
+"""Expected results in SQL for the report queries, in DuckDB's dialect.
 
 Each constant states what one query returns for the run day 2021-01-14 and
 the history floor 2020-03-01, over the three raw feed tables registered as
@@ -474,7 +474,7 @@ WHERE f.date <= DATE '2021-01-12'
 ORDER BY f.date"""
 
 
-REFERENCE_SQL: dict[str, str] = {
+EXPECTED_SQL: dict[str, str] = {
     "load_direct_feed": LOAD_DIRECT_FEED_SQL,
     "load_ga_feed": LOAD_GA_FEED_SQL,
     "load_crm_feed": LOAD_CRM_FEED_SQL,

@@ -1,10 +1,10 @@
-"""Each query against its DuckDB reference SQL, as multisets of rows."""
+"""Each query against its DuckDB expected-result SQL, as multisets of rows."""
 
 import pytest
 
 from frames import diff, duck_connect, duck_rows, spark_rows
 from kopek.plans import audits, history, jobs
-from kopek.plans.reference_sql import REFERENCE_SQL
+from kopek.plans.expected_sql import EXPECTED_SQL
 
 QUERIES = {
     "load_direct_feed": jobs.load_direct_feed,
@@ -46,13 +46,13 @@ QUERIES = {
 }
 
 
-def test_every_reference_query_is_covered():
-    assert set(REFERENCE_SQL) == set(QUERIES)
+def test_every_query_with_sql_is_covered():
+    assert set(EXPECTED_SQL) == set(QUERIES)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_reference_sql(spark, data_root, folder, name):
+def test_query_matches_expected_sql(spark, data_root, folder, name):
     path = f"{data_root}/{folder}"
     con = duck_connect(path)
-    assert diff(spark_rows(QUERIES[name](spark, path)), duck_rows(con, REFERENCE_SQL[name])) == ""
+    assert diff(spark_rows(QUERIES[name](spark, path)), duck_rows(con, EXPECTED_SQL[name])) == ""
