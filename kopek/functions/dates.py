@@ -63,3 +63,15 @@ def month_start(as_of: Column) -> Column:
 def trailing_start(as_of: Column, days: int) -> Column:
     """First day of the ``days`` days that end yesterday."""
     return F.date_sub(as_of, days)
+
+
+def report_dates(as_of: Column | _dt.date | str, days: int = 7) -> dict[str, Column]:
+    """The dates a run reports against: the run day, yesterday, the first
+    day of the trailing period and the first day of yesterday's month."""
+    a = as_date_column(as_of)
+    return {
+        "today": a,
+        "yesterday": yesterday(a),
+        "trailing_start": trailing_start(a, days),
+        "month_start": month_start(a),
+    }

@@ -105,3 +105,10 @@ def test_named_filters(spark):
     a = spark.createDataFrame([(1, "x")], "n int, s string")
     b = spark.createDataFrame([(2,)], "n int")
     assert sorted(tuple(r) for r in stack_feeds(a, b).collect()) == [(1, "x"), (2, None)]
+
+
+def test_report_dates(spark):
+    from kopek.functions.dates import report_dates
+
+    row = spark.range(1).select(*[c.alias(k) for k, c in report_dates("2021-01-14").items()]).first()
+    assert tuple(row) == (dt.date(2021, 1, 14), dt.date(2021, 1, 13), dt.date(2021, 1, 7), dt.date(2021, 1, 1))
