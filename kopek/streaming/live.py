@@ -5,8 +5,9 @@ then only the days it touches are rebuilt from all rows received so far:
 
 * the touched days are the row dates in the batch, plus the outcome feed's
   old and new first day when a batch moves that day earlier;
-* the raw tables are read for those days only (partition pruning on
-  ``day``), loaded and stacked with the batch rules, and
+* the raw rows of those days are read only from the batches whose exports
+  cover them (found in the per-export accounting), then loaded and stacked
+  with the batch rules, and
 * each stored table (facts, daily report, detail report) replaces exactly
   those date partitions.  A touched day left without rows is replaced by an
   empty partition.
