@@ -43,3 +43,16 @@ def test_corrected_run_uses_corrected_rules(spark, small, tmp_path_factory):
     assert counts["fact_table"] == jobs.fact_table_corrected(spark, small).count()
     assert counts["weekly_report"] == jobs.weekly_report_iso_year(spark, small).count()
     assert counts["unclassified_report"] == jobs.unclassified_report_corrected(spark, small).count()
+
+
+def test_corrected_run_writes_beside_the_default_run(spark):
+    import datetime as dt
+
+    from kopek.plans.context import RunParams
+
+    params = RunParams(dt.date(2021, 1, 14))
+    default = run.default_out_dir(spark, params, corrected=False)
+    corrected = run.default_out_dir(spark, params, corrected=True)
+    assert default != corrected
+    assert not corrected.startswith(default + "/") and not default.startswith(corrected + "/")
+    assert default.endswith("/2021-01-14")
