@@ -155,7 +155,8 @@ def near_duplicate_groups(
         "id", "root", "blocks", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block")
     )
     placed = (
-        with_shingles(texts.join(members, "id").dropDuplicates(["id"]), size)
+        # Merged at every size, so that the work grows evenly with the corpus.
+        with_shingles(texts.join(members.hint("merge"), "id").dropDuplicates(["id"]), size)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("id", "shingles", "root", F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"))
     )
