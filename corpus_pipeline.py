@@ -20,9 +20,8 @@ from kopek.sources.tables import read_table
 
 def _without(docs: DataFrame, judged: DataFrame, rejected: str) -> DataFrame:
     """``docs`` but for the ids of the ``judged`` rows that are ``rejected``."""
-    # Written first: if the ids turn out few, Spark broadcasts them and leaves the texts in place.
-    ids = stored(docs.sparkSession, judged.where(rejected).select("doc_id").distinct(), "rejected")
-    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+    ids = judged.where(rejected).select("doc_id").distinct()
+    return docs.join(ids.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -112,7 +112,7 @@ def find_contaminated(
         starts = F.sequence(F.lit(1), F.size(suspect["sought"]) - length + 1)
         return F.exists(starts, lambda start: agree(start) * window >= length * min_equal)
 
-    held = _with_words(texts.join(suspects, "id")).select(
+    held = _with_words(texts.join(suspects.hint("merge"), "id")).select(
         "id", F.array_sort(F.array_distinct(F.transform(F.filter("suspects", passage), lambda s: s["item"]))).alias("items")
     )
     items_held = F.coalesce("items", F.array().cast(held.schema["items"].dataType))
