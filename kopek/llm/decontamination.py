@@ -17,7 +17,7 @@ from kopek.sources.tables import read_table
 #: Places of the words that each mask reads, from the place it lies on.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 5, 6), (0, 2, 3, 5, 7))
 #: Size of the bitmap that sorts out most positions before they are joined.
-BITS = 21
+BITS = 19
 
 
 def _with_words(df: DataFrame) -> DataFrame:
@@ -112,11 +112,14 @@ def find_contaminated(
         starts = F.sequence(F.lit(1), F.size(suspect["sought"]) - length + 1)
         return F.exists(starts, lambda start: agree(start) * window >= length * min_equal)
 
-    held = _with_words(texts.join(suspects.hint("merge"), "id")).select(
-        "id", F.array_sort(F.array_distinct(F.transform(F.filter("suspects", passage), lambda s: s["item"]))).alias("items")
+    # Exploded before the comparison, so that the words are read once and not for every place compared.
+    held = (
+        _with_words(texts.join(suspects.hint("merge"), "id"))
+        .select("id", "words", F.explode("suspects").alias("suspect")).where(passage(F.col("suspect")))
+        .groupBy("id").agg(F.array_sort(F.collect_set("suspect.item")).alias("items"))
     )
     items_held = F.coalesce("items", F.array().cast(held.schema["items"].dataType))
-    return texts.select("id").join(held.where("size(items) > 0").dropDuplicates(["id"]), "id", "left").select(
+    return texts.select("id").join(held, "id", "left").select(
         F.col("id").alias(id_col), items_held.alias("items"), (F.size(items_held) > 0).alias("contaminated")
     )
 
