@@ -22,10 +22,6 @@ from kopek.sources.tables import GA, Feeds
 
 RUN_DAY = "run_day"
 
-# A run-day table has one row per day of the range; longer ranges are
-# refused so the table stays small enough to broadcast.
-MAX_RUN_DAYS = 3700
-
 
 def export_day() -> Column:
     """Calendar day of the export that delivered the row."""
@@ -52,8 +48,6 @@ def run_day_range(spark: SparkSession, first: _dt.date, last: _dt.date) -> DataF
     days = (last - first).days + 1
     if days < 1:
         raise ValueError(f"empty run-day range {first} .. {last}")
-    if days > MAX_RUN_DAYS:
-        raise ValueError(f"run-day range of {days} days is longer than {MAX_RUN_DAYS}")
     return spark.range(days).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias(RUN_DAY))
 
 
@@ -105,12 +99,8 @@ def expand_feeds(
 
 
 def with_first_days(feeds: Feeds, expanded: Feeds, run_days: DataFrame) -> Feeds:
-    """Adds each outcome copy's ``first_day`` for its run day.
-
-    The run-day table has one row per run day (bounded by
-    :data:`MAX_RUN_DAYS`), so it is broadcast.
-    """
+    """Adds each outcome copy's ``first_day`` for its run day."""
     first_days = crm_first_day_by_run_day(feeds.crm, run_days)
-    crm = expanded.crm.join(F.broadcast(first_days), RUN_DAY)
+    crm = expanded.crm.join(first_days, RUN_DAY)
     return Feeds(expanded.direct, expanded.ga, crm)
 

@@ -173,7 +173,7 @@ def late_revision_impact(
         feeds.crm.agg(F.min("date").alias("first_day")).select(final.alias(RUN_DAY), "first_day")
     )
     expanded = feeds.map(expand)
-    crm = expanded.crm.join(F.broadcast(first_days), RUN_DAY)
+    crm = expanded.crm.join(first_days, RUN_DAY)
     loaded = LoadedFeeds(
         load_direct(expanded.direct, by=BY_RUN),
         load_ga(expanded.ga, by=BY_RUN),

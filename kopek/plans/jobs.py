@@ -156,6 +156,12 @@ def product_day_report(
     """Yesterday's totals per product."""
     return _run_report(spark, folder, as_of, history_from, R.product_day, True)
 
+def source_product_daily(
+    spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
+) -> DataFrame:
+    """Yesterday's totals per traffic source and product."""
+    return _run_report(spark, folder, as_of, history_from, R.source_product_day, True)
+
 def product_mtd_report(
     spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
 ) -> DataFrame:

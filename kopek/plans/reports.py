@@ -101,6 +101,12 @@ def product_day(facts: DataFrame, as_of: Column, rules: Rules = DEFAULT, by: Seq
     return Report("product_day_report", frame, (F.col("date").desc(), F.col("product")), FLOOR, by=tuple(by))
 
 
+def source_product_day(facts: DataFrame, as_of: Column, rules: Rules = DEFAULT, by: Sequence[str] = ()) -> Report:
+    """Yesterday per source and product."""
+    frame = summarize(facts, ("source", "product"), is_previous_day(as_of), **_kw(rules, by))
+    return Report("source_product_daily", frame, (F.col("source"), F.col("product")), FLOOR, by=tuple(by))
+
+
 def product_mtd(facts: DataFrame, as_of: Column, rules: Rules = DEFAULT, by: Sequence[str] = ()) -> Report:
     """Month to date per product, highest cost first."""
     frame = summarize(facts, ("product",), is_month_to_date(as_of), **_kw(rules, by))

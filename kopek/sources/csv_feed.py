@@ -77,8 +77,9 @@ def read_feed_csv(
     Empty fields are null; so is any text in ``null_values``.  With
     ``multiline`` quoted fields may hold line breaks (each file is then read
     by one task; feeds arrive as many daily files, which spreads the work).
-    A header that the schema needs but the file lacks is an error, and so is
-    text that does not cast to its column's type.
+    A header that the schema needs but the file lacks is an error, and so are
+    text that does not cast to its column's type and files with different
+    headers in one folder.
     """
     charset = allow_charset(spark, encoding)
     raw = (
@@ -88,6 +89,14 @@ def read_feed_csv(
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    # A file whose header differs from the first one's is an error; its columns would be bound by place.
+    raw = (
+        spark.read.schema(raw.schema).options(**csv_options(sep, charset))
+        .option("multiLine", str(multiline).lower())
+        .option("enforceSchema", "false")
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
     renamed = {h: header_names.get(h, h) for h in raw.columns} if header_names else {h: h for h in raw.columns}
     by_name = {v: k for k, v in renamed.items()}
     missing = [f.name for f in schema.fields if f.name not in by_name]
@@ -102,13 +111,16 @@ def read_feed_csv(
     return raw.select(*cols)
 
 
-def text_for_csv(df: DataFrame) -> DataFrame:
+def text_for_csv(df: DataFrame, charset: str = "utf-8") -> DataFrame:
     """Columns that CSV cannot hold as they are, as text: timestamps in
-    microsecond ISO form."""
+    microsecond ISO form.  Text that ``charset`` lacks a character for stops
+    the write."""
     cols = []
     for f in df.schema.fields:
         if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType)):
             cols.append(F.date_format(F.col(f.name), TIMESTAMP_TEXT).alias(f.name))
+        elif isinstance(f.dataType, T.StringType) and charset.lower() not in ("utf-8", "utf8"):
+            cols.append(F.decode(F.encode(F.col(f.name), charset), charset).alias(f.name))
         else:
             cols.append(F.col(f.name))
     return df.select(*cols)
@@ -134,7 +146,7 @@ def write_report_csv(
     """
     spark = df.sparkSession
     charset = allow_charset(spark, encoding)
-    out = text_for_csv(df)
+    out = text_for_csv(df, charset)
     if single_file:
         out = out.coalesce(1)
         if order:

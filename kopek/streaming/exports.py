@@ -5,6 +5,11 @@ reads them oldest first, a bounded number of files per micro-batch.  The
 three feeds are read as one query (a union of the three file streams), so
 every micro-batch is processed once, in order, by one ``foreachBatch``.
 
+An export counts once, however often it is delivered.  A delivery is a folder
+of files below the feed's folder; a file that lies in the feed's folder itself
+is a delivery of its own.  All files of an export's first delivery are landed,
+whichever micro-batches they fall into; later deliveries are skipped.
+
 Landing is idempotent per micro-batch: a batch's rows go to the partition
 ``batch=<batch id>`` of the feed's raw table, replaced as a whole if Spark
 replays the batch after a stop.  So with the checkpoint, no export is lost
@@ -18,7 +23,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +33,7 @@ from kopek.sources.tables import FEED_NAMES, FEED_SCHEMAS
 FEED = "feed"
 DAY = "day"
 BATCH = "batch"
+DELIVERY = "delivery"
 
 # File-source options: exports are replayed whole however old their files
 # are, so the age limit is far beyond any history kept.
@@ -36,7 +41,8 @@ MAX_FILE_AGE = "36500d"
 
 
 def export_stream(spark: SparkSession, export_dirs: Mapping[str, str], max_files_per_trigger: int = 100) -> DataFrame:
-    """One stream of all feeds' exports, with a ``feed`` column.
+    """One stream of all feeds' exports, with ``feed``, ``delivery`` and
+    ``delivered_at`` columns.
 
     Columns missing from a feed are null in its rows.
     """
@@ -46,9 +52,14 @@ def export_stream(spark: SparkSession, export_dirs: Mapping[str, str], max_files
             spark.readStream.schema(FEED_SCHEMAS[feed])
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .option("maxFileAge", MAX_FILE_AGE)
+            .option("recursiveFileLookup", "true")
             .parquet(export_dirs[feed])
         )
-        parts.append(s.withColumn(FEED, F.lit(feed)))
+        file, folder = F.col("_metadata.file_path"), export_dirs[feed].rstrip("/").rsplit("/", 1)[-1]
+        parent = F.regexp_extract(file, "^(.*)/[^/]*$", 1)
+        delivery = F.when(F.substring_index(parent, "/", -1) == folder, file).otherwise(parent)
+        delivered_at = F.col("_metadata.file_modification_time")
+        parts.append(s.select("*", F.lit(feed).alias(FEED), delivery.alias(DELIVERY), delivered_at.alias("delivered_at")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
@@ -69,26 +80,31 @@ def accounting_path(raw_dir: str) -> str:
 
 
 def applied_exports(spark: SparkSession, raw_dir: str, before_batch: int) -> DataFrame | None:
-    """``feed, exported_at`` of every export landed by an earlier batch, or
-    None before the first batch."""
-    try:
-        acc = read_accounting(spark, raw_dir)
-    except AnalysisException:
+    """``feed, exported_at, landed`` (the delivery) of every export landed by
+    an earlier batch, or None before the first batch."""
+    if before_batch == 0:
         return None
-    return acc.filter(F.col(BATCH) < before_batch).select(FEED, "exported_at").distinct()
+    earlier = read_accounting(spark, raw_dir).filter(F.col(BATCH) < before_batch)
+    return earlier.groupBy(FEED, "exported_at").agg(F.min(DELIVERY).alias("landed"))
+
+
+def first_deliveries(batch: DataFrame, applied: DataFrame | None) -> DataFrame:
+    """The batch's rows that belong to the first delivery of their export."""
+    first = batch.groupBy(FEED, "exported_at").agg(F.min(F.struct("delivered_at", DELIVERY))[DELIVERY].alias("first"))
+    if applied is not None:
+        first = first.join(applied, [FEED, "exported_at"], "left").withColumn("first", F.coalesce("landed", "first"))
+    first = first.select(FEED, "exported_at", F.col("first").alias(DELIVERY))
+    return batch.join(first, [FEED, "exported_at", DELIVERY], "left_semi")
 
 
 def land_batch(batch: DataFrame, batch_id: int, raw_dir: str) -> set:
     """Appends one micro-batch to the raw tables and records its exports.
 
-    An export already landed by an earlier batch (delivered again under
-    another file name) is skipped.  Replaying a batch replaces exactly what
+    Rows of an export that another delivery brought first are skipped.  Replaying a batch replaces exactly what
     it wrote before.  Returns the distinct row dates of the landed rows (one
     value per calendar day).
     """
-    applied = applied_exports(batch.sparkSession, raw_dir, batch_id)
-    if applied is not None:
-        batch = batch.join(applied, [FEED, "exported_at"], "left_anti")
+    batch = first_deliveries(batch, applied_exports(batch.sparkSession, raw_dir, batch_id))
     for feed in FEED_NAMES:
         rows = feed_rows(batch, feed).withColumn(DAY, row_date(feed))
         (
@@ -102,7 +118,7 @@ def land_batch(batch: DataFrame, batch_id: int, raw_dir: str) -> set:
     per_day = (
         batch.withColumn(DAY, day)
         .groupBy(FEED, "exported_at", DAY)
-        .agg(F.count(F.lit(1)).alias("rows"), F.min("date").alias("earliest_text"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.min("date").alias("earliest_text"), F.min(DELIVERY).alias(DELIVERY))
         .persist()
     )
     try:
@@ -112,6 +128,7 @@ def land_batch(batch: DataFrame, batch_id: int, raw_dir: str) -> set:
             F.min(DAY).alias("earliest_date"),
             F.max(DAY).alias("latest_date"),
             F.min("earliest_text").alias("earliest_text"),
+            F.min(DELIVERY).alias(DELIVERY),
         )
         exports.write.mode("overwrite").parquet(f"{accounting_path(raw_dir)}/{BATCH}={batch_id}")
         return {r[DAY] for r in per_day.filter(F.col(DAY).isNotNull()).select(DAY).distinct().collect()}

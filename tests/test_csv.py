@@ -78,3 +78,18 @@ def test_report_file_is_one_headed_cp1251_file_replaced_on_rewrite(spark, scratc
     ]
     assert read_text_lines(spark, out).count() == 2
     assert os.path.isdir(out)
+
+
+def test_characters_outside_the_encoding_stop_the_write(spark, scratch):
+    df = spark.createDataFrame([("中文_x", 1)], "campaign string, n int")
+    with pytest.raises(Exception, match="MALFORMED_CHARACTER_CODING"):
+        write_report_csv(df, f"{scratch}/cp1251")
+    assert write_report_csv(df, f"{scratch}/utf8", encoding="utf-8") == 1
+
+
+def test_files_with_different_headers_are_refused(spark, scratch):
+    spark.createDataFrame([("a", "b")], "x string, y string").coalesce(1).write.option("header", True).option("sep", ";").csv(f"{scratch}/in")
+    spark.createDataFrame([("b", "a")], "y string, x string").coalesce(1).write.mode("append").option("header", True).option("sep", ";").csv(f"{scratch}/in")
+    schema = spark.createDataFrame([], "x string, y string").schema
+    with pytest.raises(Exception, match="(?i)header"):
+        read_feed_csv(spark, f"{scratch}/in", schema).collect()

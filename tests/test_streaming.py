@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from frames import diff, spark_rows
 from kopek.plans import jobs
-from kopek.sources.tables import FEED_NAMES, read_table
+from kopek.sources.tables import DIRECT, FEED_NAMES, FEED_SCHEMAS, read_table
 from kopek.streaming.exports import land_exports
 from kopek.streaming.live import keep_current, stored_daily, stored_detail, stored_facts
 
@@ -90,3 +90,22 @@ def test_landing_accounts_for_every_export_once(spark, small, live_run):
     per_feed = {r.feed: r.rows for r in acc.groupBy("feed").agg(F.sum("rows").alias("rows")).collect()}
     assert per_feed == {f: read_table(spark, small, f).count() for f in FEED_NAMES}
     assert acc.count() == sum(read_table(spark, small, f).select("exported_at").distinct().count() for f in FEED_NAMES)
+
+
+@pytest.mark.parametrize("per_trigger", [1, 100])
+def test_split_and_repeated_deliveries_land_once(spark, tmp_path, per_trigger):
+    # Made-up rows: one export in two equal parts, delivered twice.
+    row = ("2020-05-01", "c1_msk", 1, "MOBILE", "yandex", "сеть", "Карты", 10, 1, 1.5, dt.datetime(2020, 5, 2, 5))
+    dirs = {feed: f"{tmp_path}/{feed}" for feed in FEED_NAMES}
+    for folder in dirs.values():
+        os.makedirs(folder)
+    part = spark.createDataFrame([row] * 3, FEED_SCHEMAS[DIRECT]).coalesce(1)
+    for stamp, name in enumerate(["first", "second"], start=1):
+        for _ in range(2):
+            part.write.mode("append").parquet(f"{dirs[DIRECT]}/{name}")
+        for file in glob.glob(f"{dirs[DIRECT]}/{name}/*.parquet"):
+            os.utime(file, (stamp * 1000, stamp * 1000))
+    for feed in FEED_NAMES[1:]:
+        spark.createDataFrame([], FEED_SCHEMAS[feed]).write.parquet(f"{dirs[feed]}/none")
+    landed = land_exports(spark, dirs, f"{tmp_path}/out", max_files_per_trigger=per_trigger)
+    assert [r.rows for r in landed.collect()] == [6]
