@@ -6,9 +6,10 @@ three feeds are read as one query (a union of the three file streams), so
 every micro-batch is processed once, in order, by one ``foreachBatch``.
 
 An export counts once, however often it is delivered.  A delivery is a folder
-of files below the feed's folder; a file that lies in the feed's folder itself
-is a delivery of its own.  All files of an export's first delivery are landed,
-whichever micro-batches they fall into; later deliveries are skipped.
+of files below the feed's folder.  All files of an export's first delivery are
+landed, whichever micro-batches they fall into; later deliveries are skipped.
+A file in the feed's folder itself could be a part of an export or a repeat of
+it, so it stops the stream with an error.
 
 Landing is idempotent per micro-batch: a batch's rows go to the partition
 ``batch=<batch id>`` of the feed's raw table, replaced as a whole if Spark
@@ -40,6 +41,12 @@ DELIVERY = "delivery"
 MAX_FILE_AGE = "36500d"
 
 
+def _folder_path(spark: SparkSession, folder: str) -> str:
+    """The absolute path of ``folder`` as file paths spell it, without its store."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri().getRawPath()
+
+
 def export_stream(spark: SparkSession, export_dirs: Mapping[str, str], max_files_per_trigger: int = 100) -> DataFrame:
     """One stream of all feeds' exports, with ``feed``, ``delivery`` and
     ``delivered_at`` columns.
@@ -55,9 +62,11 @@ def export_stream(spark: SparkSession, export_dirs: Mapping[str, str], max_files
             .option("recursiveFileLookup", "true")
             .parquet(export_dirs[feed])
         )
-        file, folder = F.col("_metadata.file_path"), export_dirs[feed].rstrip("/").rsplit("/", 1)[-1]
+        file = F.col("_metadata.file_path")
         parent = F.regexp_extract(file, "^(.*)/[^/]*$", 1)
-        delivery = F.when(F.substring_index(parent, "/", -1) == folder, file).otherwise(parent)
+        loose = F.regexp_replace(parent, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "") == _folder_path(spark, export_dirs[feed])
+        error = F.concat(F.lit("Each delivery needs a folder of its own below the feed's folder: "), file)
+        delivery = F.when(loose, F.raise_error(error).cast("string")).otherwise(parent)
         delivered_at = F.col("_metadata.file_modification_time")
         parts.append(s.select("*", F.lit(feed).alias(FEED), delivery.alias(DELIVERY), delivered_at.alias("delivered_at")))
     out = parts[0]

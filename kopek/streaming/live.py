@@ -180,7 +180,8 @@ def latest_export_day_in(spark: SparkSession, export_dirs: Mapping[str, str]) ->
     """The day of the latest export available in the export folders."""
     latest = None
     for feed in FEED_NAMES:
-        m = spark.read.schema(FEED_SCHEMAS[feed]).parquet(export_dirs[feed]).agg(F.max("exported_at")).first()[0]
+        exports = spark.read.schema(FEED_SCHEMAS[feed]).option("recursiveFileLookup", "true").parquet(export_dirs[feed])
+        m = exports.agg(F.max("exported_at")).first()[0]
         if m is not None and (latest is None or m > latest):
             latest = m
     if latest is None:

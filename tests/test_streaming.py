@@ -9,13 +9,13 @@ from frames import diff, spark_rows
 from kopek.plans import jobs
 from kopek.sources.tables import DIRECT, FEED_NAMES, FEED_SCHEMAS, read_table
 from kopek.streaming.exports import land_exports
-from kopek.streaming.live import keep_current, stored_daily, stored_detail, stored_facts
+from kopek.streaming.live import keep_current, latest_export_day_in, stored_daily, stored_detail, stored_facts
 
 CUTS = (dt.datetime(2020, 7, 1), dt.datetime(2020, 11, 1))
 
 
 def add_export_files(spark, folder, export_root, part, stamp):
-    """Adds one file per feed holding the exports of one period, modified
+    """Adds one delivery per feed holding the exports of one period, modified
     at ``stamp`` so the stream meets the periods in order."""
     bounds = [dt.datetime(2000, 1, 1), *CUTS, dt.datetime(2100, 1, 1)]
     lo, hi = bounds[part], bounds[part + 1]
@@ -25,9 +25,9 @@ def add_export_files(spark, folder, export_root, part, stamp):
         tmp = f"{export_root}/_tmp/{feed}/{part}"
         df.coalesce(1).write.mode("overwrite").parquet(tmp)
         target = f"{export_root}/{feed}"
-        os.makedirs(target, exist_ok=True)
+        os.makedirs(f"{target}/part{part}", exist_ok=True)
         for i, f in enumerate(glob.glob(f"{tmp}/*.parquet")):
-            dest = f"{target}/part{part}-{i}.parquet"
+            dest = f"{target}/part{part}/{i}.parquet"
             os.replace(f, dest)
             os.utime(dest, (stamp, stamp))
         dirs[feed] = target
@@ -73,8 +73,9 @@ def test_an_export_delivered_again_is_skipped(spark, small, tmp_path_factory):
     first = keep_current(spark, dirs, f"{root}/live", as_of=dt.date(2021, 1, 14))
     before = spark_rows(stored_facts(first))
     for feed in FEED_NAMES:
-        for f in glob.glob(f"{dirs[feed]}/*.parquet"):
-            copy = f.replace(".parquet", "-again.parquet")
+        os.makedirs(f"{dirs[feed]}/again")
+        for f in glob.glob(f"{dirs[feed]}/part2/*.parquet"):
+            copy = f.replace("/part2/", "/again/")
             with open(f, "rb") as src, open(copy, "wb") as dst:
                 dst.write(src.read())
             os.utime(copy, (2_000_000, 2_000_000))
@@ -109,3 +110,23 @@ def test_split_and_repeated_deliveries_land_once(spark, tmp_path, per_trigger):
         spark.createDataFrame([], FEED_SCHEMAS[feed]).write.parquet(f"{dirs[feed]}/none")
     landed = land_exports(spark, dirs, f"{tmp_path}/out", max_files_per_trigger=per_trigger)
     assert [r.rows for r in landed.collect()] == [6]
+
+
+def test_files_outside_a_delivery_stop_the_landing(spark, tmp_path):
+    # Made-up rows: one export in two parts, directly in the feed's folder.
+    row = ("2020-05-01", "c1_msk", 1, "MOBILE", "yandex", "сеть", "Карты", 10, 1, 1.5, dt.datetime(2020, 5, 2, 5))
+    dirs = {feed: f"{tmp_path}/{feed}" for feed in FEED_NAMES}
+    for feed in FEED_NAMES[1:]:
+        spark.createDataFrame([], FEED_SCHEMAS[feed]).write.parquet(f"{dirs[feed]}/none")
+    spark.createDataFrame([row] * 4, FEED_SCHEMAS[DIRECT]).repartition(2).write.parquet(dirs[DIRECT])
+    with pytest.raises(Exception, match="folder of its own"):
+        land_exports(spark, dirs, f"{tmp_path}/out")
+
+
+def test_run_day_follows_exports_in_delivery_folders(spark, small, tmp_path):
+    dirs = add_export_files(spark, small, f"{tmp_path}/exports", 0, 1_000_000)
+    latest = max(
+        read_table(spark, small, feed).filter(F.col("exported_at") < CUTS[0]).agg(F.max("exported_at")).first()[0]
+        for feed in FEED_NAMES
+    )
+    assert latest_export_day_in(spark, dirs) == latest.date()
