@@ -48,9 +48,10 @@ def page_outcomes(html: Column) -> Column:
 
     Junk has a mark in place of a letter, or a capital, in one of ten
     characters; prose in at most one of forty, and 200 characters at least.
+    A page without visible text has no outcome.
     """
     seen = F.regexp_replace(html, r"(?s)<(script|style)\b.*?</\1>|<[^>]*+>|&[a-z]+;", "")
-    odd = F.regexp_count(seen, F.lit(r"[#*$%|!\p{Lu}]")) / F.length(seen)
+    odd = F.try_divide(F.regexp_count(seen, F.lit(r"[#*$%|!\p{Lu}]")), F.length(seen))
     return F.when(odd >= 0.1, 1).when((odd <= 0.025) & (F.length(seen) >= 200), 0)
 
 
