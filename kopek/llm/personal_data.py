@@ -1,11 +1,11 @@
 """Finds personal data by fixed patterns and by the words that announce it.
 
 The fixed patterns find e-mail and IP addresses, card and phone numbers.
-These are the seeds of a bootstrapped extraction: the word before a seed and
-the seed's shape form a lexical pattern.  Patterns and the strings they
-announce make a graph; rounds of scoring pass trust from seeds to patterns and
-from patterns to strings.  A pattern that nearly always announces trusted
-strings discovers the others that follow it.
+These are the seeds of a bootstrapped extraction: the word before a string and
+the word after it are its lexical patterns, whatever the string looks like.
+Patterns and the strings beside them make a graph; rounds of scoring pass trust
+from seeds to patterns and from patterns to strings.  A pattern that mostly
+stands beside trusted strings discovers the others beside it.
 """
 
 from __future__ import annotations
@@ -14,10 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kopek.llm.text import (
-    SPACES, apart_from, count_kind, of_kind, span_text, stored, with_spans, words,
+    apart_from, count_kind, of_kind, span_text, stored, with_spans,
 )
 from kopek.sources.tables import read_table
 
+# A run of letters, digits and hyphens with a digit, and how it goes on after a space: with another
+# one, or with up to four capitals and another one.
+_GROUP = r"(?=[A-Za-z-]*+[0-9])[A-Za-z0-9-]++(?![@_]|\.[A-Za-z0-9])"
+_MORE = rf"\x20(?:[A-Z]{{1,4}}\x20)?{_GROUP}"
 _BYTE = r"0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 PATTERNS = {
     # \G: a match may start where the last one ended; other matches start at the first character of a run.
@@ -25,11 +29,16 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)",
     "card": r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    # A whole run of characters of identifiers that holds an @ or five digits.
-    "other": r"(?<![A-Za-z0-9@._-])(?=[A-Za-z0-9._-]*+@|(?:[A-Za-z._-]*+[0-9]){5})[A-Za-z0-9@._-]++",
+    # Phone and card numbers, so that others can start after them; up to nine groups with spaces between
+    # them; a whole run of characters of identifiers that holds an @ or five digits.
+    "other": r"\+[0-9][\x20().0-9-]+[0-9]|(?<![A-Za-z0-9@._-])(?:"
+             r"[0-9](?:[\x20-]?[0-9]){15,18}(?![\x20-]?[0-9]|[A-Za-z@._-])"
+             rf"|(?:\([0-9]++\)\x20?{_GROUP}|{_GROUP}{_MORE})(?:{_MORE}){{0,7}}+"
+             r"|(?=[A-Za-z0-9._-]*+@|(?:[A-Za-z._-]*+[0-9]){5})[A-Za-z0-9@._-]++)",
 }
 KINDS = ("email", "ip", "card", "phone")
 CUE_WINDOW = 64
+LETTERS = r"\p{L}+"
 
 
 def _digits(span: Column) -> Column:
@@ -47,16 +56,15 @@ def _seeds() -> Column:
     )
 
 
-def _cue(text: Column, start: Column) -> Column:
-    """The last word that ends before ``start``, at most a window away."""
+def _word_before(text: Column, start: Column) -> Column:
+    """The last run of letters before ``start``, at most a window away, else null."""
     before = F.substring(text, F.greatest(start - CUE_WINDOW, F.lit(0)) + 1, F.least(start, F.lit(CUE_WINDOW)))
-    blanks = F.translate(before, SPACES, " " * len(SPACES))
-    return F.lower(F.substring_index(F.btrim(blanks), " ", -1))
+    return F.get(F.reverse(F.regexp_extract_all(F.lower(before), F.lit(LETTERS), F.lit(0))), 0)
 
 
-def _shape(match: Column) -> Column:
-    """Runs of digits as ``0``, runs of letters as ``a``."""
-    return F.regexp_replace(F.regexp_replace(match, "[A-Za-z]+", "a"), "[0-9]+", "0")
+def _word_after(text: Column, end: Column) -> Column:
+    """The first run of letters after ``end``, at most a window away, else null."""
+    return F.get(F.regexp_extract_all(F.lower(F.substring(text, end + 1, F.lit(CUE_WINDOW))), F.lit(LETTERS), F.lit(0)), 0)
 
 
 def find_personal_data(
@@ -71,18 +79,20 @@ def find_personal_data(
 
     ``base`` holds the spans of the fixed patterns by kind and start,
     ``discovered`` those of kind ``context``.  A pattern discovers strings if
-    its confidence is ``min_confidence`` or more and it announces at least
+    its confidence is ``min_confidence`` or more and it stands beside at least
     ``min_strings`` different ones.  Confidence is the trust in the strings
-    that it announces over all occurrences of its word in the corpus.  A null
+    beside it over all occurrences of its word in the corpus.  A null
     text is empty.  Rows with a null id have base spans only; rows that
     repeat an id share what is discovered in them.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     found = with_spans(texts, "text", PATTERNS).select("id", "text", _seeds().alias("base"), "other")
-    found = found.select("id", "text", "base", of_kind("other", apart_from(F.col("other"), F.col("base"))).alias("other"))
+    many = F.filter("other", lambda s: s["match"].rlike("@|(?:[^0-9]*+[0-9]){5}"))
+    found = found.select("id", "text", "base", of_kind("other", apart_from(many, F.col("base"))).alias("other"))
     with_cue = lambda s: F.struct(
-        *(s[c].alias(c) for c in ("kind", "start", "end", "match")), _cue(F.col("text"), s["start"]).alias("cue")
+        *(s[c].alias(c) for c in ("kind", "start", "end", "match")),
+        F.array(_word_before(F.col("text"), s["start"]), _word_after(F.col("text"), s["end"])).alias("cues"),
     )
     found = stored(
         spark,
@@ -91,12 +101,13 @@ def find_personal_data(
     )
     mentions = (
         found.select("id", F.explode("mentions").alias("m"))
-        .select("id", "m.*").where("cue <> ''")
+        .select("id", "m.*", F.posexplode("m.cues").alias("side", "cue")).where("cue is not null")
         .withColumns({"string": F.xxhash64("match"), "seed": F.col("kind") != "other",
-                      "pattern": F.xxhash64("cue", _shape(F.col("match"))), "cue": F.xxhash64("cue")})
+                      "pattern": F.xxhash64("side", "cue"), "cue": F.xxhash64("cue")})
     )
     heard = (
-        texts.select(F.explode(F.transform(words(F.col("text")), lambda w: F.xxhash64(F.lower(w)))).alias("cue"))
+        texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(LETTERS), F.lit(0))).alias("word"))
+        .select(F.xxhash64("word").alias("cue"))
         .groupBy("cue").agg(F.count("*").alias("heard"))
     )
     links = mentions.groupBy("cue", "pattern", "string").agg(F.count("*").alias("n"), F.max("seed").alias("seed"))
