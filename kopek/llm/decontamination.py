@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from kopek.llm.text import stored
 from kopek.sources.tables import read_table
 
-#: Places of the words that each mask reads, from the place it lies on.
-MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 5, 6), (0, 2, 3, 5, 7))
+#: Places of the words that each mask reads, from the place it lies on.  One of
+#: them misses any two changed words of ten.
+MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 5, 6), (0, 1, 4, 5, 7))
+#: For items of fewer than ``SHORT`` words: one misses any changed word of five.
+SHORT_MASKS, SHORT = ((0, 1, 3), (0, 2, 3)), 8
 #: Size of the bitmap that sorts out most positions before they are joined.
 BITS = 19
 
@@ -28,7 +31,7 @@ def _with_words(df: DataFrame) -> DataFrame:
 
 def _masked(mask: int):
     """The hash of the words under a mask, as a function of word and place."""
-    _, *others = MASKS[mask]
+    _, *others = (MASKS + SHORT_MASKS)[mask]
     return lambda x, i: F.xxhash64(F.lit(mask), x, *(F.get("words", i + k) for k in others))
 
 
@@ -72,9 +75,11 @@ def find_contaminated(
     items = _with_words(benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")))
     items = stored(spark, items.where("size(words) >= 5 and item is not null").select("item", "words"), "benchmark_items")
     seeds = None
-    for mask, places in enumerate(MASKS):
+    short = items.where(F.size("words") < SHORT)
+    masks = MASKS if short.isEmpty() else MASKS + SHORT_MASKS
+    for mask, places in enumerate(masks):
         whole = F.greatest(F.size("words") - places[-1], F.lit(0))
-        part = items.select("item", F.posexplode(F.slice(F.transform("words", _masked(mask)), F.lit(1), whole)))
+        part = (items if mask < len(MASKS) else short).select("item", F.posexplode(F.slice(F.transform("words", _masked(mask)), F.lit(1), whole)))
         seeds = part if seeds is None else seeds.union(part)
     seeds = stored(spark, seeds.toDF("item", "place", "key"), "benchmark_seeds")
     bitmap = _bitmap(seeds)
@@ -88,9 +93,9 @@ def find_contaminated(
         return F.filter(F.transform(f"masked{mask}", look), lambda hit: hit.isNotNull())
 
     masked = _with_words(texts.where("id is not null")).select(
-        "id", *(F.transform("words", _masked(mask)).alias(f"masked{mask}") for mask in range(len(MASKS)))
+        "id", *(F.transform("words", _masked(mask)).alias(f"masked{mask}") for mask in range(len(masks)))
     )
-    found = masked.select("id", F.explode(F.concat(*map(hits, range(len(MASKS))))).alias("hit"))
+    found = masked.select("id", F.explode(F.concat(*map(hits, range(len(masks))))).alias("hit"))
     aligned = (
         found.select("id", "hit.key", F.col("hit.place").alias("at")).join(seeds, "key")
         .select("id", "item", (F.col("at") - F.col("place")).alias("shift")).distinct()
