@@ -103,8 +103,10 @@ def _passage_finder(length: int):
             at, first, _ = _holders(ids, passages, anchors)
             # Certain repeats need to meet no other row, so they are dealt out evenly.
             dealt = np.where(first, anchors[at], mixed(passages[at] ^ mixed(ids[at].view(np.uint64))))
+            # Half of an anchor's bits still keep passages with equal hashes apart.
+            dealt = dealt.astype(np.uint32).view(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(dealt.view(np.int64)), pa.array(passages[at].view(np.int64)), pa.array(ids[at]), pa.array(~first)],
+                [pa.array(dealt), pa.array(passages[at].view(np.int64)), pa.array(ids[at]), pa.array(~first)],
                 ["anchor", "passage", "id", "repeated"],
             )
 
@@ -160,7 +162,7 @@ def drop_repeated_passages(
         .groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
     )
     passages = rows.join(shared.hint("merge"), "id", "left").select("id", "text", "anchors").mapInArrow(
-        _passage_finder(length), "anchor long, passage long, id long, repeated boolean"
+        _passage_finder(length), "anchor int, passage long, id long, repeated boolean"
     )
     smallest = F.min("id").over(Window.partitionBy("anchor", "passage"))
     repeated = (
