@@ -11,6 +11,7 @@ through every grouping, so many runs can be computed in one job.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,17 @@ RAW_KEYS = ("date", "campaign_name", "device", "source", "placement", "product")
 DIMENSIONS = ("device", "source", "placement", "product")
 
 
+def dated_since(raw: DataFrame, first: _dt.date) -> DataFrame:
+    """Raw rows that can be dated ``first`` or later, found by their date text.
+
+    Text is compared as text, so the filter reaches the Parquet scan and
+    skips what was exported long before.  Of four-digit years no day is lost:
+    ``2021-1-5``, which the loaders read too, sorts after ``2021-01-05``.
+    Some earlier days may stay.
+    """
+    return raw.filter(F.col("date") >= first.isoformat())
+
+
 def _sum0(c: Column) -> Column:
     """Sum where null counts as 0 and an all-null group gives 0."""
     return F.coalesce(F.sum(F.coalesce(c, F.lit(0))), F.lit(0))

@@ -38,6 +38,19 @@ class RunParams:
     def as_of_col(self) -> Column:
         return as_date_column(self.as_of)
 
+    @property
+    def yesterday(self) -> _dt.date:
+        return self.as_of - _dt.timedelta(days=1)
+
+    @property
+    def month_start(self) -> _dt.date:
+        """First day of the month of yesterday."""
+        return self.yesterday.replace(day=1)
+
+    @property
+    def trailing_start(self) -> _dt.date:
+        return self.as_of - _dt.timedelta(days=labels.TRAILING_DAYS)
+
     @property
     def history_from_col(self) -> Column:
         return as_date_column(self.history_from)

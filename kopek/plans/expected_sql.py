@@ -256,6 +256,17 @@ WEEKLY_REPORT_ISO_YEAR_SQL = _report(
     source="(SELECT * EXCLUDE (year), week_year AS year FROM reporting)",
 )
 MONTHLY_REPORT_SQL = _report("year, month", order="year DESC, month DESC")
+MONTHLY_CUBE_SQL = f"""{_BASE},
+sums AS (
+  SELECT year, month, source, placement, product, device, count(DISTINCT campaign) AS campaigns,
+         sum(clicks) AS clicks, sum(cost_cents) AS cost_cents, sum(goals) AS goals,
+         sum(transactions) AS transactions, sum(revenue) AS revenue
+  FROM reporting
+  GROUP BY year, month, CUBE (source, placement, product, device)
+)
+SELECT year, month, source, placement, product, device, campaigns, {_MEASURES_OUT},
+       {_kpis('cost_cents', 'clicks', 'goals', 'transactions', 'revenue')}
+FROM sums"""
 CAMPAIGN_DAY_REPORT_SQL = _report(
     "source, campaign", f"date = {YESTERDAY} AND NOT contains(lower(product), 'нд')", "cost DESC, source, campaign"
 )
@@ -464,6 +475,38 @@ _FIRST_DAILY_SQL = _report(
     base=_with(_feeds_cte(src={t: _first_seen(t) for t in FEEDS}, crm_keep=_FIRST_CRM_KEEP), _REPORTING_CTE),
 )
 
+LATE_OUTCOME_FORECAST_SQL = _with(_feeds_cte(src=_seen_by("2020-12-01"), as_of="DATE '2020-12-01'"), _REPORTING_CTE) + f""",
+outcomes AS (
+  SELECT strptime(date, '%Y-%m-%d')::DATE AS date, exported_at::DATE AS export_day, goal, transactions
+  FROM crm_src
+  WHERE date IS NOT NULL AND NOT contains(date, (SELECT min(date) FROM crm_src)) AND campaign_name IS NOT NULL
+    AND NOT (contains(lower(campaign_name), 'rko') OR contains(lower(campaign_name), 'stream')
+             OR contains(lower(campaign_name), 'рко'))
+),
+mature AS (
+  SELECT export_day - date AS lag, goal, transactions FROM outcomes
+  WHERE date >= {HISTORY_FROM} AND date < DATE '2020-12-01' - 45
+),
+days AS (
+  SELECT date, (DATE '2020-12-01' - date)::INT AS age_days, {_cost('sum(cost_cents)')} AS cost,
+         sum(goals)::BIGINT AS goals, sum(transactions)::BIGINT AS transactions
+  FROM reporting
+  WHERE date BETWEEN DATE '2020-12-01' - 45 AND DATE '2020-12-01' - 1
+  GROUP BY date
+),
+shares AS (
+  SELECT *, (SELECT sum(goal) FILTER (WHERE lag <= age_days) / nullif(sum(goal), 0) FROM mature)::DOUBLE AS goals_share,
+         (SELECT sum(transactions) FILTER (WHERE lag <= age_days) / nullif(sum(transactions), 0) FROM mature)::DOUBLE
+           AS transactions_share
+  FROM days
+),
+finals AS (
+  SELECT *, goals / nullif(goals_share, 0) AS goals_final, transactions / nullif(transactions_share, 0) AS transactions_final
+  FROM shares
+)
+SELECT *, cost::DOUBLE / nullif(goals_final, 0) AS cpo_final, cost::DOUBLE / nullif(transactions_final, 0) AS cps_final
+FROM finals"""
+
 LATE_REVISION_IMPACT_SQL = f"""SELECT f.date,
        coalesce(s.cost, 0)::DECIMAL(20,2) AS cost_first, f.cost AS cost_final,
        coalesce(s.goals, 0)::BIGINT AS goals_first, f.goals AS goals_final,
@@ -495,6 +538,7 @@ EXPECTED_SQL: dict[str, str] = {
     "weekly_report": WEEKLY_REPORT_SQL,
     "weekly_report_iso_year": WEEKLY_REPORT_ISO_YEAR_SQL,
     "monthly_report": MONTHLY_REPORT_SQL,
+    "monthly_cube": MONTHLY_CUBE_SQL,
     "campaign_day_report": CAMPAIGN_DAY_REPORT_SQL,
     "campaign_week_report": CAMPAIGN_WEEK_REPORT_SQL,
     "campaign_comparison": CAMPAIGN_COMPARISON_SQL,
@@ -510,5 +554,6 @@ EXPECTED_SQL: dict[str, str] = {
     "daily_report_as_known_at": DAILY_REPORT_AS_KNOWN_AT_SQL,
     "product_comparison_backfill": PRODUCT_COMPARISON_BACKFILL_SQL,
     "campaign_comparison_backfill": CAMPAIGN_COMPARISON_BACKFILL_SQL,
+    "late_outcome_forecast": LATE_OUTCOME_FORECAST_SQL,
     "late_revision_impact": LATE_REVISION_IMPACT_SQL,
 }

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kopek.operators.facts import DEFAULT, LoadedFeeds, build_facts, reporting_rows
+from kopek.functions.money import cents_to_decimal
+from kopek.operators.aggregate import sum_measures
+from kopek.operators.facts import DEFAULT, LoadedFeeds, build_facts, load_feeds, reporting_rows
 from kopek.operators.feeds import load_crm, load_direct, load_ga
 from kopek.operators.snapshots import (
     RUN_DAY,
@@ -27,7 +29,8 @@ from kopek.operators.snapshots import (
 from kopek.plans import reports as R
 from kopek.plans.context import resolve_params
 from kopek.plans.jobs import reporting_facts_of
-from kopek.sources.tables import Feeds, read_feeds
+from kopek.session import work_dir
+from kopek.sources.tables import CRM, Feeds, read_feeds
 
 DateArg = _dt.date | str | None
 BY_RUN = (RUN_DAY,)
@@ -136,6 +139,66 @@ def campaign_comparison_backfill(
     return R.campaign_comparison(facts, F.col(RUN_DAY), by=BY_RUN).ordered()
 
 
+LAG = "lag_days"
+
+
+def lagged_sums(feeds: Feeds, run_day: _dt.date, history_from: _dt.date) -> DataFrame:
+    """Reporting sums per date and, for outcomes, days from the date to the export."""
+    lag = F.datediff(export_day(), row_date(CRM))
+    spend = F.lit(None).cast("int")
+    feeds = feeds.map(lambda name, df: df.withColumn(LAG, lag if name == CRM else spend))
+    facts = build_facts(load_feeds(feeds, by=(LAG,)), F.lit(run_day), by=(LAG,))
+    return reporting_rows(facts, F.lit(history_from)).groupBy("date", LAG).agg(*sum_measures())
+
+
+def late_outcome_forecast(
+    spark: SparkSession,
+    folder: str,
+    run_day: DateArg = None,
+    history_from: DateArg = None,
+    horizon: int = 45,
+) -> DataFrame:
+    """What the goals and sales of recent days will come to once all are in.
+
+    Outcomes arrive up to ``horizon`` days late.  Older days, which are
+    complete, show which share of their goals had arrived after how many
+    days; each recent day's goals are divided by the share for its age.
+    ``run_day`` is that of :func:`daily_report_as_known_at`, and only rows
+    exported by then count.  Where nothing can be divided, the result is null.
+    """
+    feeds = read_feeds(spark, folder)
+    day = _date(run_day) or previous_month_start(resolve_params(feeds).as_of)
+    seen = feeds.map(lambda _name, df: exported_by(df, day))
+    # A row per date and lag, read for the days and for the shares.
+    path = f"{work_dir(spark, 'late_outcome_forecast')}/sums"
+    lagged_sums(seen, day, resolve_params(seen, day, history_from).history_from).write.parquet(path)
+    sums = spark.read.parquet(path)
+
+    recent = F.lit(day - _dt.timedelta(days=horizon))
+    days = (
+        sums.where((F.col("date") >= recent) & (F.col("date") < F.lit(day))).groupBy("date").agg(*sum_measures())
+        .select("date", F.datediff(F.lit(day), "date").alias("age_days"), cents_to_decimal("cost_cents").alias("cost"),
+                "goals", "transactions")
+    )
+    # One row per lag, which is a number of days.
+    by_lag = sums.where((F.col("date") < recent) & F.col(LAG).isNotNull()).groupBy(LAG).agg(*sum_measures())
+    curve = by_lag.agg(F.collect_list(F.struct(LAG, "goals", "transactions"))).scalar()
+
+    def share(measure: str) -> Column:
+        """The part of ``measure`` that had arrived at the day's age."""
+        total = lambda rows: F.aggregate(rows, F.lit(0).cast("long"), lambda n, row: n + row[measure])
+        return F.try_divide(total(F.filter("curve", lambda row: row[LAG] <= F.col("age_days"))), total(F.col("curve")))
+
+    days = days.withColumn("curve", curve).withColumns({f"{m}_share": share(m) for m in ("goals", "transactions")})
+    final = days.withColumns({f"{m}_final": F.try_divide(m, f"{m}_share") for m in ("goals", "transactions")})
+    cost = F.col("cost").cast("double")
+    return final.select(
+        "date", "age_days", "cost", "goals", "transactions", "goals_share", "transactions_share", "goals_final",
+        "transactions_final", F.try_divide(cost, "goals_final").alias("cpo_final"),
+        F.try_divide(cost, "transactions_final").alias("cps_final"),
+    )
+
+
 REVISED = ("cost", "goals", "transactions", "revenue")
 
 

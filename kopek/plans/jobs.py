@@ -25,7 +25,7 @@ from kopek.operators.facts import (
     public_facts,
     reporting_rows,
 )
-from kopek.operators.feeds import load_crm, load_direct, load_ga
+from kopek.operators.feeds import crm_first_day, dated_since, load_crm, load_direct, load_ga
 from kopek.plans import reports as R
 from kopek.plans.context import RunParams, resolve_params
 from kopek.session import work_dir
@@ -46,9 +46,19 @@ def facts_of(feeds: Feeds, params: RunParams, rules: Rules = DEFAULT) -> DataFra
     return build_facts(load_feeds(feeds, rules), params.as_of_col, rules)
 
 
-def reporting_facts_of(feeds: Feeds, params: RunParams, rules: Rules = DEFAULT) -> DataFrame:
-    """Internal reporting rows (cost in cents) for one run."""
-    return reporting_rows(facts_of(feeds, params, rules), params.history_from_col)
+def reporting_facts_of(
+    feeds: Feeds, params: RunParams, rules: Rules = DEFAULT, first: _dt.date | None = None
+) -> DataFrame:
+    """Internal reporting rows (cost in cents) for one run.
+
+    With ``first``, older raw rows are not read, and rows of older days may be
+    missing.
+    """
+    crm_first = crm_first_day(feeds.crm)
+    if first is not None:
+        feeds = feeds.map(lambda _name, df: dated_since(df, first))
+    facts = build_facts(load_feeds(feeds, rules, crm_first=crm_first), params.as_of_col, rules)
+    return reporting_rows(facts, params.history_from_col)
 
 
 # Feed loads -----------------------------------------------------------------
@@ -118,128 +128,141 @@ def calendar_parts(
 # Reports --------------------------------------------------------------------
 
 
-def _run_report(spark, folder, as_of, history_from, builder, needs_as_of: bool, **options) -> DataFrame:
+def _run_report(spark, folder, as_of, history_from, builder, **options) -> DataFrame:
+    """A report over all days."""
     feeds, params = open_run(spark, folder, as_of, history_from)
-    facts = reporting_facts_of(feeds, params)
-    if needs_as_of:
-        return builder(facts, params.as_of_col, **options).ordered()
-    return builder(facts, **options).ordered()
+    return builder(reporting_facts_of(feeds, params), **options).ordered()
+
+
+def _period_report(spark, folder, as_of, history_from, builder, period: str, **options) -> DataFrame:
+    """A report over the days from the run's date named ``period`` on."""
+    feeds, params = open_run(spark, folder, as_of, history_from)
+    facts = reporting_facts_of(feeds, params, first=getattr(params, period))
+    return builder(facts, params.as_of_col, **options).ordered()
 
 
 def daily_report(
     spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
 ) -> DataFrame:
     """Daily totals and KPIs, latest day first."""
-    return _run_report(spark, folder, as_of, history_from, R.daily, False)
+    return _run_report(spark, folder, as_of, history_from, R.daily)
 
 def daily_yandex_report(
     spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
 ) -> DataFrame:
     """Daily totals of Yandex rows, with the coarse cost-per-revenue figure."""
-    return _run_report(spark, folder, as_of, history_from, R.daily_yandex, False)
+    return _run_report(spark, folder, as_of, history_from, R.daily_yandex)
 
 def daily_google_report(
     spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
 ) -> DataFrame:
     """Daily totals of Google rows."""
-    return _run_report(spark, folder, as_of, history_from, R.daily_google, False)
+    return _run_report(spark, folder, as_of, history_from, R.daily_google)
 
 def source_mtd_report(
     spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
 ) -> DataFrame:
     """Month-to-date totals per traffic source."""
-    return _run_report(spark, folder, as_of, history_from, R.source_mtd, True)
+    return _period_report(spark, folder, as_of, history_from, R.source_mtd, "month_start")
 
 def product_day_report(
     spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
 ) -> DataFrame:
     """Yesterday's totals per product."""
-    return _run_report(spark, folder, as_of, history_from, R.product_day, True)
+    return _period_report(spark, folder, as_of, history_from, R.product_day, "yesterday")
 
 def source_product_daily(
     spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
 ) -> DataFrame:
     """Yesterday's totals per traffic source and product."""
-    return _run_report(spark, folder, as_of, history_from, R.source_product_day, True)
+    return _period_report(spark, folder, as_of, history_from, R.source_product_day, "yesterday")
 
 def product_mtd_report(
     spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
 ) -> DataFrame:
     """Month-to-date totals per product, highest cost first."""
-    return _run_report(spark, folder, as_of, history_from, R.product_mtd, True)
+    return _period_report(spark, folder, as_of, history_from, R.product_mtd, "month_start")
 
 def product_comparison(
     spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
 ) -> DataFrame:
     """Per product, yesterday beside month to date."""
-    return _run_report(spark, folder, as_of, history_from, R.product_comparison, True)
+    return _period_report(spark, folder, as_of, history_from, R.product_comparison, "month_start")
 
 def unclassified_report(
     spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
 ) -> DataFrame:
     """Yesterday's unclassified campaigns, highest cost first."""
-    return _run_report(spark, folder, as_of, history_from, R.unclassified, True)
+    return _period_report(spark, folder, as_of, history_from, R.unclassified, "yesterday")
 
 def unclassified_report_corrected(
     spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
 ) -> DataFrame:
     """Yesterday's campaigns whose product is exactly the unclassified label."""
-    return _run_report(spark, folder, as_of, history_from, R.unclassified, True, exact_label=True)
+    return _period_report(spark, folder, as_of, history_from, R.unclassified, "yesterday", exact_label=True)
 
 def weekly_report(
     spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
 ) -> DataFrame:
     """Totals per calendar year and ISO week, latest week first."""
-    return _run_report(spark, folder, as_of, history_from, R.weekly, False)
+    return _run_report(spark, folder, as_of, history_from, R.weekly)
 
 def weekly_report_iso_year(
     spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
 ) -> DataFrame:
     """Totals per ISO week-numbering year and ISO week."""
-    return _run_report(spark, folder, as_of, history_from, R.weekly, False, iso_year=True)
+    return _run_report(spark, folder, as_of, history_from, R.weekly, iso_year=True)
 
 def monthly_report(
     spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
 ) -> DataFrame:
     """Totals per calendar month, latest first."""
-    return _run_report(spark, folder, as_of, history_from, R.monthly, False)
+    return _run_report(spark, folder, as_of, history_from, R.monthly)
 
 def campaign_day_report(
     spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
 ) -> DataFrame:
     """Yesterday per source and campaign, classified products only."""
-    return _run_report(spark, folder, as_of, history_from, R.campaign_day, True)
+    return _period_report(spark, folder, as_of, history_from, R.campaign_day, "yesterday")
 
 def campaign_week_report(
     spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
 ) -> DataFrame:
     """Last seven days per source and campaign, classified products only."""
-    return _run_report(spark, folder, as_of, history_from, R.campaign_week, True)
+    return _period_report(spark, folder, as_of, history_from, R.campaign_week, "trailing_start")
 
 def campaign_comparison(
     spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
 ) -> DataFrame:
     """Per source and campaign, yesterday beside the last seven days."""
-    return _run_report(spark, folder, as_of, history_from, R.campaign_comparison, True)
+    return _period_report(spark, folder, as_of, history_from, R.campaign_comparison, "trailing_start")
 
 def campaign_comparison_corrected(
     spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
 ) -> DataFrame:
     """Campaign comparison leaving out only the exact unclassified label, periods ending yesterday."""
-    return _run_report(spark, folder, as_of, history_from, R.campaign_comparison, True, exact_label=True, bounded=True)
+    return _period_report(spark, folder, as_of, history_from, R.campaign_comparison, "trailing_start", exact_label=True, bounded=True)
 
 def detail_report(
     spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
 ) -> DataFrame:
     """Finest-grain totals per day and key, spend and outcomes on one row."""
-    return _run_report(spark, folder, as_of, history_from, R.detail, False)
+    return _run_report(spark, folder, as_of, history_from, R.detail)
 
 
 def geo_type_report(
     spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
 ) -> DataFrame:
     """Month-to-date totals per campaign geo and campaign type."""
-    return _run_report(spark, folder, as_of, history_from, R.geo_type, True)
+    return _period_report(spark, folder, as_of, history_from, R.geo_type, "month_start")
+
+
+def monthly_cube(
+    spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
+) -> DataFrame:
+    """Monthly totals and campaign counts per source, placement, product and device, with all subtotals."""
+    feeds, params = open_run(spark, folder, as_of, history_from)
+    return R.monthly_cube(reporting_facts_of(feeds, params))
 
 
 def daily_report_display(

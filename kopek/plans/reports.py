@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from kopek import labels
 from kopek.functions.dates import iso_week_year, yesterday
 from kopek.functions.display import FLOOR, ROUND, display_columns
 from kopek.functions.text import contains_ci
-from kopek.operators.aggregate import compare_periods, summarize
+from kopek.operators.aggregate import REPORT_FIGURES, compare_periods, sum_measures, summarize
 from kopek.operators.facts import DEFAULT, Rules
 from kopek.operators.filters import is_month_to_date, is_previous_day, is_trailing_days
 
@@ -175,6 +176,27 @@ def monthly(facts: DataFrame, rules: Rules = DEFAULT, by: Sequence[str] = ()) ->
     return Report("monthly_report", frame, (F.col("year").desc(), F.col("month").desc()), ROUND, by=tuple(by))
 
 
+CUBE_DIMENSIONS = ("source", "placement", "product", "device")
+
+
+def monthly_cube(facts: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
+    """Monthly totals for every combination of the cube's dimensions.
+
+    A dimension that is null stands for all its values.  The rows are summed
+    per campaign first, and only these sums are copied to the 16 groupings.
+    There a campaign is one row, so counting rows counts campaigns.
+    """
+    month = ("year", "month", "campaign")
+    per_campaign = facts.groupBy(*month, *CUBE_DIMENSIONS).agg(*sum_measures())
+    subsets = [s for n in range(len(CUBE_DIMENSIONS) + 1) for s in combinations(CUBE_DIMENSIONS, n)]
+    groupings = [[F.col(c) for c in (*month, *subset)] for subset in subsets]
+    sums = per_campaign.groupingSets(groupings, *month, *CUBE_DIMENSIONS).agg(*sum_measures())
+    keys = ("year", "month", *CUBE_DIMENSIONS)
+    return summarize(sums, keys, corrected=rules.corrected, extra_aggs=(F.count("*").alias("campaigns"),)).select(
+        *keys, "campaigns", *REPORT_FIGURES
+    )
+
+
 def geo_type(facts: DataFrame, as_of: Column, rules: Rules = DEFAULT, by: Sequence[str] = ()) -> Report:
     """Month to date per campaign geo and campaign type, as read from the
     campaign names, highest cost first.  Names too short to carry a token

@@ -23,20 +23,24 @@ after a run that stopped part-way, leaves exactly that rerun's outputs.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from kopek.operators.aggregate import REPORT_MEASURES
 from kopek.operators.facts import CORRECTED, DEFAULT, Rules, public_facts, reporting_rows
 from kopek.plans.context import RunParams, resolve_params
 from kopek.plans.jobs import build_digest, detail_sums, digest_reports, facts_of
 from kopek.functions.display import display_columns
 from kopek.plans import reports as R
 from kopek.plans.reports import Report
-from kopek.session import checkpoint_root
-from kopek.sources.csv_feed import allow_charset, write_report_csv
-from kopek.sources.tables import read_feeds
+from kopek.session import checkpoint_root, work_dir
+from kopek.sources.csv_feed import allow_charset, read_delivered_feeds, write_report_csv
+from kopek.sources.tables import Feeds, read_feeds
 
 DateArg = _dt.date | str | None
 
@@ -55,7 +59,7 @@ REPORT_FILES = (
 )
 
 # Reports too large to pass through one task are written as several files.
-PARTITIONED_FILES = frozenset({"detail_report"})
+PARTITIONED_FILES = frozenset({"unclassified_report", "campaign_comparison", "detail_report"})
 
 REPORT_ENCODING = "cp1251"
 
@@ -88,8 +92,9 @@ def run_reports(sums: DataFrame, params: RunParams, rules: Rules, repaired: bool
 def write_report_file(report: Report, path: str) -> int:
     """Writes a report in display text, in report order, without row numbers.
 
-    Small reports go to one file.  The detail report is sorted by Spark's
-    range partitioning and written by many tasks, one file per range.
+    Small reports go to one file.  Reports that grow with the campaigns are
+    sorted by Spark's range partitioning and written by many tasks, one file
+    per range.
     """
     if report.name in PARTITIONED_FILES:
         ordered = report.frame.orderBy(*report.order)
@@ -103,20 +108,41 @@ def write_report_file(report: Report, path: str) -> int:
     )
 
 
-def daily_run(
-    spark: SparkSession,
-    folder: str,
-    as_of: DateArg = None,
-    history_from: DateArg = None,
-    out_dir: str | None = None,
-    corrected: bool = False,
-) -> DataFrame:
-    """Runs the whole daily job; returns ``output, row_count`` per written
-    output (the fact export, ten report files and the digest)."""
-    feeds = read_feeds(spark, folder)
-    params = resolve_params(feeds, as_of, history_from)
+def report_totals(name: str, rows: DataFrame) -> DataFrame:
+    """One row: ``output`` and the sums of its measures, of comparisons those of the long period."""
+    column = lambda m: F.col(f"{m}_period" if f"{m}_period" in rows.columns else m)
+    return rows.agg(
+        *(F.coalesce(F.sum(column(m)), F.lit(0)).cast("decimal(20,2)" if m == "cost" else "bigint").alias(m)
+          for m in REPORT_MEASURES)
+    ).select(F.lit(name).alias("output"), *REPORT_MEASURES)
+
+
+@dataclass(frozen=True)
+class DailyRun:
+    """What a run has written: its folder, the rows of each output, the facts and the reports."""
+
+    out_dir: str
+    counts: dict[str, int]
+    facts: DataFrame
+    reports: dict[str, Report]
+
+    def row_counts(self) -> DataFrame:
+        """``output, row_count`` of the fact export, ten report files and the digest."""
+        return self.facts.sparkSession.createDataFrame(
+            [(name, int(n)) for name, n in self.counts.items()], "output string, row_count bigint"
+        )
+
+    def totals(self) -> DataFrame:
+        """The row counts with the outputs' totals, which the digest lacks."""
+        tables = {"fact_table": self.facts} | {name: report.frame for name, report in self.reports.items()}
+        sums = reduce(DataFrame.union, (report_totals(name, rows) for name, rows in tables.items()))
+        return self.row_counts().join(F.broadcast(sums), "output", "left")
+
+
+def run_feeds(feeds: Feeds, params: RunParams, out: str, corrected: bool = False) -> DailyRun:
+    """Runs the whole daily job over three raw feeds and writes its outputs to ``out``."""
+    spark = feeds.direct.sparkSession
     rules = CORRECTED if corrected else DEFAULT
-    out = out_dir or default_out_dir(spark, params, corrected)
     stage = f"{out}/_stage"
     counts: dict[str, int] = {}
 
@@ -137,10 +163,40 @@ def daily_run(
         pending["report_digest"] = pool.submit(_write_parquet, build_digest(reports), f"{out}/report_digest")
         for name, future in pending.items():
             counts[name] = future.result()
+    return DailyRun(out, counts, public_facts(facts, rules), reports)
 
-    return spark.createDataFrame(
-        [(name, int(n)) for name, n in counts.items()], "output string, row_count bigint"
-    )
+
+def daily_run(
+    spark: SparkSession,
+    folder: str,
+    as_of: DateArg = None,
+    history_from: DateArg = None,
+    out_dir: str | None = None,
+    corrected: bool = False,
+) -> DataFrame:
+    """Runs the whole daily job; returns ``output, row_count`` per written
+    output (the fact export, ten report files and the digest)."""
+    feeds = read_feeds(spark, folder)
+    params = resolve_params(feeds, as_of, history_from)
+    return run_feeds(feeds, params, out_dir or default_out_dir(spark, params, corrected), corrected).row_counts()
+
+
+def daily_run_from_csv(
+    spark: SparkSession,
+    export_dirs: Mapping[str, str],
+    as_of: _dt.date | str,
+    history_from: DateArg = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The whole daily run, started from the CSV files that the feeds are delivered in.
+
+    ``export_dirs`` names a folder of files per feed; each file is bound by
+    its own header.  The files don't say when they were exported, so the run
+    day must be given.  Returns the rows and totals of each output.
+    """
+    feeds = read_delivered_feeds(spark, export_dirs)
+    params = resolve_params(feeds, as_of, history_from)
+    return run_feeds(feeds, params, out_dir or work_dir(spark, "daily_run_from_csv")).totals()
 
 
 def daily_report_run(

@@ -13,12 +13,16 @@ for the session when asked for another Java charset such as cp1251.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kopek.sources.tables import CRM, DIRECT, FEED_NAMES, FEED_SCHEMAS, GA, Feeds
+
 LEGACY_CHARSETS = "spark.sql.legacy.javaCharsets"
 STANDARD_CHARSETS = frozenset({"us-ascii", "iso-8859-1", "utf-8", "utf-16be", "utf-16le", "utf-16", "utf-32"})
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -60,6 +64,25 @@ def _typed(c: Column, dtype: T.DataType) -> Column:
     return c.cast(dtype)
 
 
+def files_by_header(spark: SparkSession, path: str, charset: str, sep: str) -> dict[tuple[str, ...], list[str]]:
+    """The files at ``path``, grouped by their header lines.
+
+    Only the first line of each file is read here; empty files are left out.
+    """
+    jvm, found = spark._jvm, {}
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    for row in files.select("path").sort("path").toLocalIterator():
+        file = jvm.org.apache.hadoop.fs.Path(row["path"])
+        stream = file.getFileSystem(spark._jsc.hadoopConfiguration()).open(file)
+        try:
+            line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, charset)).readLine()
+        finally:
+            stream.close()
+        if line:
+            found.setdefault(tuple(next(csv.reader([line], delimiter=sep))), []).append(row["path"])
+    return found
+
+
 def read_feed_csv(
     spark: SparkSession,
     path: str,
@@ -70,45 +93,75 @@ def read_feed_csv(
     null_values: Sequence[str] = (),
     multiline: bool = True,
 ) -> DataFrame:
-    """Reads a headed CSV feed and returns it with ``schema``'s columns and
-    types, bound by header name.
+    """Reads the headed CSV files of a feed and returns them with
+    ``schema``'s columns and types, each file bound by its own header.
 
     ``header_names`` maps a header to a schema column where they differ.
     Empty fields are null; so is any text in ``null_values``.  With
     ``multiline`` quoted fields may hold line breaks (each file is then read
     by one task; feeds arrive as many daily files, which spreads the work).
-    A header that the schema needs but the file lacks is an error, and so are
-    text that does not cast to its column's type and files with different
-    headers in one folder.
+    A header that the schema needs but a file lacks is an error, and so is
+    text that does not cast to its column's type.
     """
     charset = allow_charset(spark, encoding)
-    raw = (
-        spark.read.options(**csv_options(sep, charset))
-        .option("multiLine", str(multiline).lower())
-        .option("inferSchema", "false")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
-    # A file whose header differs from the first one's is an error; its columns would be bound by place.
-    raw = (
-        spark.read.schema(raw.schema).options(**csv_options(sep, charset))
-        .option("multiLine", str(multiline).lower())
-        .option("enforceSchema", "false")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
-    renamed = {h: header_names.get(h, h) for h in raw.columns} if header_names else {h: h for h in raw.columns}
-    by_name = {v: k for k, v in renamed.items()}
-    missing = [f.name for f in schema.fields if f.name not in by_name]
-    if missing:
-        raise ValueError(f"{path}: header lacks columns {missing}")
-    cols = []
-    for f in schema.fields:
-        c = F.col(f"`{by_name[f.name]}`")
-        if null_values:
-            c = F.when(c.isin(list(null_values)), F.lit(None)).otherwise(c)
-        cols.append(_typed(c, f.dataType).alias(f.name))
-    return raw.select(*cols)
+    names = header_names or {}
+    parts = []
+    for header, files in files_by_header(spark, path, charset, sep).items():
+        places = {names.get(h, h): i for i, h in enumerate(header)}
+        missing = [f.name for f in schema.fields if f.name not in places]
+        if missing:
+            raise ValueError(f"{files[0]}: header lacks columns {missing}")
+        raw = (
+            spark.read.schema(T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(header))]))
+            .options(**csv_options(sep, charset))
+            .option("multiLine", str(multiline).lower())
+            .option("mode", "FAILFAST")
+            .csv(files)
+        )
+        cols = []
+        for f in schema.fields:
+            c = F.col(f"c{places[f.name]}")
+            if null_values:
+                c = F.when(c.isin(list(null_values)), F.lit(None)).otherwise(c)
+            cols.append(_typed(c, f.dataType).alias(f.name))
+        parts.append(raw.select(*cols))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return reduce(DataFrame.union, parts)
+
+
+#: Header names of the delivered exports and the feed columns that they stand for.
+COMMON_HEADERS = {
+    "Date": "date",
+    "CampaignName": "campaign_name",
+    "Device": "device",
+    "источник": "source",
+    "поиск/сеть": "placement",
+    "продукт": "product",
+}
+FEED_HEADERS = {
+    DIRECT: COMMON_HEADERS | {"Impressions": "impressions", "Clicks": "clicks", "Cost": "cost"},
+    GA: COMMON_HEADERS | {
+        "SourceMedium": "source_medium", "gaimpressions": "ga_impressions", "gaClicks": "ga_clicks", "gaCost": "ga_cost",
+    },
+    CRM: COMMON_HEADERS | {"goal": "goal", "transactions": "transactions", "transaction_revenue": "transaction_revenue"},
+}
+FEED_ENCODINGS = {DIRECT: "cp1251", GA: "utf-8", CRM: "cp1251"}
+
+
+def read_delivered_feeds(spark: SparkSession, dirs: Mapping[str, str]) -> Feeds:
+    """The three feeds from the folders that their CSV exports are delivered in.
+
+    ``dirs`` names a folder per feed.  The feeds have the columns that the
+    exports have, so there is no ``exported_at``.
+    """
+
+    def read(feed: str) -> DataFrame:
+        named = FEED_HEADERS[feed].values()
+        schema = T.StructType([f for f in FEED_SCHEMAS[feed].fields if f.name in named])
+        return read_feed_csv(spark, dirs[feed], schema, FEED_ENCODINGS[feed], header_names=FEED_HEADERS[feed])
+
+    return Feeds(*(read(feed) for feed in FEED_NAMES))
 
 
 def text_for_csv(df: DataFrame, charset: str = "utf-8") -> DataFrame:

@@ -87,9 +87,8 @@ def test_characters_outside_the_encoding_stop_the_write(spark, scratch):
     assert write_report_csv(df, f"{scratch}/utf8", encoding="utf-8") == 1
 
 
-def test_files_with_different_headers_are_refused(spark, scratch):
+def test_every_file_is_bound_by_its_own_header(spark, scratch):
     spark.createDataFrame([("a", "b")], "x string, y string").coalesce(1).write.option("header", True).option("sep", ";").csv(f"{scratch}/in")
-    spark.createDataFrame([("b", "a")], "y string, x string").coalesce(1).write.mode("append").option("header", True).option("sep", ";").csv(f"{scratch}/in")
+    spark.createDataFrame([("b", "a", "c")], "y string, x string, z string").coalesce(1).write.mode("append").option("header", True).option("sep", ";").csv(f"{scratch}/in")
     schema = spark.createDataFrame([], "x string, y string").schema
-    with pytest.raises(Exception, match="(?i)header"):
-        read_feed_csv(spark, f"{scratch}/in", schema).collect()
+    assert [tuple(r) for r in read_feed_csv(spark, f"{scratch}/in", schema).collect()] == [("a", "b")] * 2

@@ -27,6 +27,7 @@ QUERIES = {
     "weekly_report": jobs.weekly_report,
     "weekly_report_iso_year": jobs.weekly_report_iso_year,
     "monthly_report": jobs.monthly_report,
+    "monthly_cube": jobs.monthly_cube,
     "campaign_day_report": jobs.campaign_day_report,
     "campaign_week_report": jobs.campaign_week_report,
     "campaign_comparison": jobs.campaign_comparison,
@@ -42,6 +43,7 @@ QUERIES = {
     "daily_report_as_known_at": history.daily_report_as_known_at,
     "product_comparison_backfill": history.product_comparison_backfill,
     "campaign_comparison_backfill": history.campaign_comparison_backfill,
+    "late_outcome_forecast": history.late_outcome_forecast,
     "late_revision_impact": history.late_revision_impact,
 }
 

@@ -29,3 +29,11 @@ def test_export_cutoff_reaches_the_scan(spark, small):
 def test_comparisons_need_no_join(spark, small):
     text = plan_text(jobs.product_comparison(spark, small))
     assert "Join" not in text
+
+
+def test_period_reports_read_only_their_days(spark, small):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    for job, first in ((jobs.campaign_comparison, "2021-01-07"), (jobs.unclassified_report, "2021-01-13"),
+                       (jobs.product_mtd_report, "2021-01-01")):
+        text = plan_text(job(spark, small))
+        assert text.count(f"GreaterThanOrEqual(date,{first})") == 3, job.__name__

@@ -1,8 +1,10 @@
 import pytest
+from pyspark.sql import functions as F
 
 from frames import diff, spark_rows
 from kopek.plans import jobs, run
-from kopek.sources.csv_feed import read_text_lines
+from kopek.sources.csv_feed import FEED_ENCODINGS, FEED_HEADERS, read_text_lines, write_report_csv
+from kopek.sources.tables import FEED_NAMES, read_feeds
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +58,37 @@ def test_corrected_run_writes_beside_the_default_run(spark):
     assert default != corrected
     assert not corrected.startswith(default + "/") and not default.startswith(corrected + "/")
     assert default.endswith("/2021-01-14")
+
+
+def test_run_from_delivered_files_equals_the_run_from_tables(spark, small, outputs, tmp_path):
+    _, counts = outputs
+    for feed, df in read_feeds(spark, small).by_name().items():
+        columns = [F.col(c).alias(header) for header, c in FEED_HEADERS[feed].items()]
+        cut = df.agg(F.percentile_approx("exported_at", 0.4)).first()[0]
+        for part, order, rows in (("a", columns, F.col("exported_at") <= cut), ("b", columns[::-1], F.col("exported_at") > cut)):
+            write_report_csv(df.where(rows).select(*order), f"{tmp_path}/{feed}/{part}", encoding=FEED_ENCODINGS[feed])
+    dirs = {feed: f"{tmp_path}/{feed}" for feed in FEED_NAMES}
+    rows = run.daily_run_from_csv(spark, dirs, "2021-01-14", out_dir=f"{tmp_path}/out").collect()
+    assert {r.output: r.row_count for r in rows} == counts
+    daily = jobs.daily_report(spark, small).agg(*(F.sum(m) for m in run.REPORT_MEASURES)).first()
+    totals = {r.output: tuple(r)[2:] for r in rows}
+    assert totals["daily_report"] == totals["weekly_report"] == totals["detail_report"] == tuple(daily)
+    assert totals["report_digest"] == (None,) * 5
+    period = jobs.campaign_comparison(spark, small).agg(*(F.sum(f"{m}_period") for m in run.REPORT_MEASURES)).first()
+    assert totals["campaign_comparison"] == tuple(period)
+
+
+def test_campaign_files_are_written_by_many_tasks_in_report_order(spark, small, tmp_path):
+    report = run.run_reports(run.detail_sums(jobs.reporting_facts_of(*jobs.open_run(spark, small))),
+                             jobs.open_run(spark, small)[1], run.DEFAULT, False)["campaign_comparison"]
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled",)}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        n = run.write_report_file(report, f"{tmp_path}/campaigns")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    lines = read_text_lines(spark, f"{tmp_path}/campaigns").orderBy("file", "line_no").collect()
+    assert len({r.file for r in lines}) > 1 and len(lines) == n
+    expected = [(r.source, r.campaign) for r in report.ordered().collect()]
+    assert [tuple(r.line.split(";")[:2]) for r in lines] == expected
