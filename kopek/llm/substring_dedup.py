@@ -98,7 +98,8 @@ def _passage_finder(length: int):
         for texts in in_parts(batches):
             starts, passages = _passages(texts, length)
             anchors = _anchors(texts, starts, length)
-            shared = np.isin(anchors, _listed(texts.rows["anchors"])[1])
+            named = pc.is_valid(texts.rows["id"]).to_numpy(zero_copy_only=False)[texts.owners[starts]]
+            shared = named & np.isin(anchors, _listed(texts.rows["anchors"])[1])
             anchors, passages, ids = anchors[shared], passages[shared], _ids(texts)[texts.owners[starts[shared]]]
             at, first, _ = _holders(ids, passages, anchors)
             # Certain repeats need to meet no other row, so they are dealt out evenly.

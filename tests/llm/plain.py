@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import math
 import re
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -107,3 +108,54 @@ def components(docs, size=3, percent=85):
         for s in sets[i]:
             holders[s].append(i)
     return {i: (len(sets[i]), find(i)) for i in docs}
+
+
+def repeated_passages(docs, length=13):
+    """doc_id -> words, words removed, digest of the words left."""
+    split = {i: words(text) for i, text in docs.items()}
+    first = {}
+    for i in sorted(split):
+        for s in range(len(split[i]) - length + 1):
+            first.setdefault(tuple(split[i][s:s + length]), i)
+    out = {}
+    for i, w in split.items():
+        gone = {s + k for s in range(len(w) - length + 1) if first[tuple(w[s:s + length])] < i for k in range(length)}
+        out[i] = (len(w), len(gone), digest(" ".join(x for k, x in enumerate(w) if k not in gone)))
+    return out
+
+
+def periodic_runs(text):
+    """The runs (start, length, period) by start and period, and the collapsed text."""
+    w, found = words(text), {}
+    for q in range(1, len(w) // 4 + 1):
+        at = 0
+        while at < len(w) - q:
+            start = at
+            while at < len(w) - q and w[at] == w[at + q]:
+                at += 1
+            if at + q - start >= max(6, 4 * q):
+                found.setdefault((start, at + q), q)
+            at += at == start
+    runs = sorted((s, q, e - s) for (s, e), q in found.items())
+    gone = {i for s, q, n in runs for i in range(s + q, s + n)}
+    return [(s, n, q) for s, q, n in runs], " ".join(x for i, x in enumerate(w) if i not in gone)
+
+
+def ranked(docs, queries, top=10):
+    """(item, rank, doc_id, score) of the best documents of each query."""
+    terms = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
+    counts = {i: collections.Counter(terms(text)) for i, text in docs.items()}
+    held = {i: sum(c.values()) for i, c in counts.items() if c}
+    df = collections.Counter(t for c in counts.values() for t in c)
+    out = []
+    for item, text in queries.items():
+        scores = []
+        for i, n in held.items():
+            norm = 25 + 75 * n * len(held) // sum(held.values())
+            score = sum(
+                math.floor(1000 * math.log((2 * len(held) + 2) / (2 * df[t] + 1))) * (10**9 * tf // (1000 * tf + 8 * norm))
+                for t in terms(text) if (tf := counts[i][t])
+            )
+            scores += [(-score, i)] if score else []
+        out += [(item, k, i, -s) for k, (s, i) in enumerate(sorted(scores)[:top], start=1)]
+    return out
