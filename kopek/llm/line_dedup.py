@@ -42,15 +42,18 @@ def drop_shared_lines(
         placed.join(shared, ["h0", "h1"]).where("id <> holder")
         .groupBy("id").agg(F.collect_set("at").alias("dropped"))
     )
-    split = lines(F.col(text_col))
-    left = F.filter(split, lambda line, at: ~F.array_contains("_dropped", at))
     own = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    lost = dropped.select(F.col("id").alias("_lost_by"), F.col("dropped").alias("_dropped"))
-    return docs.select(*own).join(lost, F.col(id_col) == F.col("_lost_by"), "left").select(
-        *(c for c in own if c != text_col),
-        F.when(F.col("_dropped").isNull(), F.coalesce(text_col, F.lit(""))).otherwise(F.array_join(left, "\n")).alias(text_col),
-        F.size(split).cast("long").alias("n_lines"),
-        F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+    rows = docs.select(
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.struct(*(c for c in own if c != text_col)).alias("row")
+    )
+    split = rows.join(dropped, "id", "left").withColumn("lines", lines(F.col("text")))
+    places = F.sequence(F.lit(0), F.size("lines") - 1)
+    left = F.array_join(F.transform(F.array_except(places, "dropped"), lambda at: F.get("lines", at)), "\n")
+    kept = F.when(F.col("dropped").isNull(), F.coalesce("text", F.lit(""))).otherwise(left)
+    return split.select(
+        *(kept.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in own),
+        F.size("lines").cast("long").alias("n_lines"),
+        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
     )
 
 

@@ -70,18 +70,20 @@ def mix_sources(
     else:
         weighed = sizes.join(weights.select(F.col("source").alias("named"), "weight"), F.col("source").eqNullSafe(F.col("named")))
     # Written first, so that its measured size decides whether it is broadcast.
-    weighed = stored(spark, weighed.select(F.col("source").alias("_source"), "n", "weight"), "source_mix")
+    weighed = stored(spark, weighed.select("source", "n", "weight"), "source_mix")
     total = weighed.agg(F.sum("n").alias("n"), F.sum("weight").alias("weight")).first()
     scale = size * (total.n or 0) / (total.weight or 1.0)
-    rates = weighed.select("_source", (F.col("weight") * F.lit(scale) / F.col("n")).alias("_rate"))
-    times = poisson(F.col("_rate"), F.lit(seed), F.col(id_col), F.col(text_col))
+    rates = weighed.select("source", (F.col("weight") * F.lit(scale) / F.col("n")).alias("rate"))
+    # The input's columns travel in one struct, so that none clashes with those made here.
+    rows = docs.select(F.struct(*(c for c in docs.columns if c != "copy")).alias("row"))
+    key = (F.col("row")[id_col], F.col("row")[text_col])
     repeated = (
-        docs.drop("copy").join(rates, F.col(source_col).eqNullSafe(F.col("_source")))
-        .withColumn("_times", times).where("_times > 0")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-        .withColumn("_order", F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col("copy"), F.col(text_col)))
+        rows.join(rates, F.col("row")[source_col].eqNullSafe(F.col("source")))
+        .withColumn("times", poisson(F.col("rate"), F.lit(seed), *key)).where("times > 0")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times"))))
+        .select("row", "copy", F.xxhash64(F.lit(seed + 1), key[0], F.col("copy"), key[1]).alias("order"))
     )
-    return repeated.repartition("_order").sortWithinPartitions("_order").drop("_source", "_rate", "_times", "_order")
+    return repeated.repartition("order").sortWithinPartitions("order").select("row.*", "copy")
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

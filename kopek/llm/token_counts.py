@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,12 +24,39 @@ from kopek.sources.tables import read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: White space that the pattern's look-ahead can't take in one go; ``re`` also counts the four separators.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{1000,}")
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """A vocabulary file: per line a token in base 64 and its rank."""
     with open(path, "rb") as lines:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class Encoder:
+    """Encodes whole texts, special tokens as ordinary text."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.split = tiktoken.Encoding("split", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.whole = tiktoken.Encoding("whole", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        """The tokens of ``text``.
+
+        A long run of white space is encoded on its own.  The pattern cuts it
+        off at the same places: before it, and before its last character if
+        more text follows.
+        """
+        tokens, start = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            tokens += self.split.encode_ordinary(text[start : run.start()])
+            tokens += self.whole.encode_ordinary(text[run.start() : end])
+            start = end
+        return tokens + self.split.encode_ordinary(text[start:])
+
+
 def line_starts(text: str) -> np.ndarray:
     """Where the lines of ``text`` start; a line ends with its line feed."""
     ends = [0]
@@ -61,7 +89,7 @@ def count_section_tokens(
     kind = dict(docs.dtypes)[id_col]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("given", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+        encoder = Encoder(ranks.value)
         lengths = np.zeros(max(ranks.value.values()) + 1, dtype=np.int64)
         for token, rank in ranks.value.items():
             lengths[rank] = len(token)
@@ -69,7 +97,7 @@ def count_section_tokens(
             totals, counts, outside = [], [], []
             for row in range(len(batch)):
                 text = batch["text"][row].as_py()
-                tokens = np.array(encoding.encode_ordinary(text), dtype=np.int64)
+                tokens = np.array(encoder.encode(text), dtype=np.int64)
                 at = token_starts(text, tokens, lengths)
                 if sections_col is None:
                     starts = line_starts(text)
