@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kopek.llm.text import (
-    apart_from, count_kind, of_kind, span_text, stored, with_spans,
+    chunks, count_kind, drop_overlapping, of_kind, part_of, span_text, stored, with_spans,
 )
 from kopek.sources.tables import read_table
 
@@ -58,13 +58,13 @@ def _seeds() -> Column:
 
 def _word_before(text: Column, start: Column) -> Column:
     """The last run of letters before ``start``, at most a window away, else null."""
-    before = F.substring(text, F.greatest(start - CUE_WINDOW, F.lit(0)) + 1, F.least(start, F.lit(CUE_WINDOW)))
+    before = part_of(text, F.greatest(start - CUE_WINDOW, F.lit(0)), F.least(start, F.lit(CUE_WINDOW)))
     return F.get(F.reverse(F.regexp_extract_all(F.lower(before), F.lit(LETTERS), F.lit(0))), 0)
 
 
 def _word_after(text: Column, end: Column) -> Column:
     """The first run of letters after ``end``, at most a window away, else null."""
-    return F.get(F.regexp_extract_all(F.lower(F.substring(text, end + 1, F.lit(CUE_WINDOW))), F.lit(LETTERS), F.lit(0)), 0)
+    return F.get(F.regexp_extract_all(F.lower(part_of(text, end, F.lit(CUE_WINDOW))), F.lit(LETTERS), F.lit(0)), 0)
 
 
 def find_personal_data(
@@ -89,14 +89,14 @@ def find_personal_data(
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     found = with_spans(texts, "text", PATTERNS).select("id", "text", _seeds().alias("base"), "other")
     many = F.filter("other", lambda s: s["match"].rlike("@|(?:[^0-9]*+[0-9]){5}"))
-    found = found.select("id", "text", "base", of_kind("other", apart_from(many, F.col("base"))).alias("other"))
+    found = drop_overlapping(found.withColumn("other", of_kind("other", many)), "other", "base", KINDS)
     with_cue = lambda s: F.struct(
         *(s[c].alias(c) for c in ("kind", "start", "end", "match")),
-        F.array(_word_before(F.col("text"), s["start"]), _word_after(F.col("text"), s["end"])).alias("cues"),
+        F.array(_word_before(F.col("chunks"), s["start"]), _word_after(F.col("chunks"), s["end"])).alias("cues"),
     )
     found = stored(
         spark,
-        found.select("id", "base", F.transform(F.concat("base", "other"), with_cue).alias("mentions")),
+        found.withColumn("chunks", chunks(F.col("text"))).select("id", "base", F.transform(F.concat("base", "other"), with_cue).alias("mentions")),
         "personal_data",
     )
     mentions = (

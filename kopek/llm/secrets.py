@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kopek.llm.text import apart_from, count_kind, of_kind, span_text, stored, with_spans
+from kopek.llm.text import count_kind, drop_overlapping, of_kind, span_text, stored, with_spans
 from kopek.sources.tables import read_table
 
 ASSIGN = (
@@ -71,8 +71,10 @@ def find_secrets(
     )
     found = stored(
         docs.sparkSession,
-        found.select("id", "owner", "repo", by_start(F.col("base")).alias("base"),
-                     of_kind("mixed", apart_from(F.col("mixed"), F.col("base"))).alias("mixed")),
+        drop_overlapping(
+            found.select("id", "owner", "repo", by_start(F.col("base")).alias("base"), of_kind("mixed", F.col("mixed")).alias("mixed")),
+            "mixed", "base", KINDS,
+        ),
         "secrets",
     )
     secret = F.when(F.col("span.kind") == "assign", F.regexp_extract("span.match", ASSIGN, 1)).otherwise(F.col("span.match"))
