@@ -127,13 +127,16 @@ def land_batch(batch: DataFrame, batch_id: int, raw_dir: str) -> set:
     per_day = (
         batch.withColumn(DAY, day)
         .groupBy(FEED, "exported_at", DAY)
-        .agg(F.count(F.lit(1)).alias("rows"), F.min("date").alias("earliest_text"), F.min(DELIVERY).alias(DELIVERY))
+        .agg(
+            F.count(F.lit(1)).alias("rows"), F.count("date").alias("dated_rows"), F.min("date").alias("earliest_text"),
+            F.min(DELIVERY).alias(DELIVERY),
+        )
         .persist()
     )
     try:
         exports = per_day.groupBy(FEED, "exported_at").agg(
             F.sum("rows").alias("rows"),
-            F.sum(F.when(F.col(DAY).isNotNull(), F.col("rows")).otherwise(0)).alias("dated_rows"),
+            F.sum("dated_rows").alias("dated_rows"),
             F.min(DAY).alias("earliest_date"),
             F.max(DAY).alias("latest_date"),
             F.min("earliest_text").alias("earliest_text"),

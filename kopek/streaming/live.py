@@ -46,6 +46,7 @@ FACTS = "facts"
 DAILY = "daily_report"
 DETAIL = "detail_report"
 OUTPUTS = (FACTS, DAILY, DETAIL)
+RUN_DAYS = "_run_days"
 
 
 def crm_first_days(spark: SparkSession, raw_dir: str, batch_id: int) -> tuple[str | None, str | None]:
@@ -147,11 +148,33 @@ class LiveTables:
         finally:
             facts.unpersist()
 
+    def run_days(self) -> set[_dt.date]:
+        """The run days whose rules some stored day may still follow."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(RUN_DAYS))
+        if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
+            return set()
+        return {r["day"] for r in self.read(RUN_DAYS).collect()}
+
+    def set_run_days(self, days: set[_dt.date]) -> None:
+        rows = self.spark.createDataFrame([(d,) for d in sorted(days)], "day date")
+        rows.coalesce(1).write.mode("overwrite").parquet(self.path(RUN_DAYS))
+
     def run(self, export_dirs: Mapping[str, str], max_files_per_trigger: int = 100) -> None:
         """Applies every export available now, then stops; resumes from the
-        checkpoint on the next call."""
+        checkpoint on the next call.
+
+        The run day is left out of the facts.  When it has moved since an
+        earlier call, the old and the new one are rebuilt, also if no export
+        touches them.
+        """
+        days = self.run_days() | {self.as_of}
+        self.set_run_days(days)
         stream = export_stream(self.spark, export_dirs, max_files_per_trigger)
         run_to_end(stream, self.process, f"{self.out_dir}/_checkpoint")
+        if len(days) > 1:
+            batch_id = read_accounting(self.spark, self.raw_dir).agg(F.max(BATCH)).first()[0]
+            self.rebuild(days, batch_id, crm_first_days(self.spark, self.raw_dir, batch_id)[1])
+            self.set_run_days({self.as_of})
 
     def read(self, output: str) -> DataFrame:
         return self.spark.read.parquet(self.path(output))

@@ -130,3 +130,25 @@ def test_run_day_follows_exports_in_delivery_folders(spark, small, tmp_path):
         for feed in FEED_NAMES
     )
     assert latest_export_day_in(spark, dirs) == latest.date()
+
+
+def test_a_moved_run_day_is_rebuilt_without_new_exports(spark, small, tmp_path):
+    dirs = {}
+    for part, stamp in enumerate((1_000_000, 2_000_000, 3_000_000)):
+        dirs = add_export_files(spark, small, f"{tmp_path}/exports", part, stamp)
+    for as_of in (dt.date(2021, 1, 12), dt.date(2021, 1, 13)):
+        live = keep_current(spark, dirs, f"{tmp_path}/live", outputs=("facts", "daily_report"), as_of=as_of)
+        assert diff(spark_rows(stored_facts(live)), spark_rows(jobs.fact_table(spark, small, as_of=as_of))) == ""
+        assert diff(spark_rows(stored_daily(live)), spark_rows(jobs.daily_report(spark, small, as_of=as_of))) == ""
+
+
+def test_rows_with_unreadable_dates_count_as_dated(spark, tmp_path):
+    # Made-up rows of one export: a date, a date that no loader reads, and none.
+    row = ("c1_msk", 1, "MOBILE", "yandex", "сеть", "Карты", 10, 1, 1.5, dt.datetime(2020, 5, 2, 5))
+    dirs = {feed: f"{tmp_path}/{feed}" for feed in FEED_NAMES}
+    for feed in FEED_NAMES[1:]:
+        spark.createDataFrame([], FEED_SCHEMAS[feed]).write.parquet(f"{dirs[feed]}/none")
+    rows = [(d, *row) for d in ("2020-05-01", "01.05.2020", None)]
+    spark.createDataFrame(rows, FEED_SCHEMAS[DIRECT]).coalesce(1).write.parquet(f"{dirs[DIRECT]}/one")
+    landed = land_exports(spark, dirs, f"{tmp_path}/out").collect()
+    assert [(r.rows, r.dated_rows, r.earliest_date) for r in landed] == [(3, 2, dt.date(2020, 5, 1))]
