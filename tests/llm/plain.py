@@ -159,3 +159,34 @@ def ranked(docs, queries, top=10):
             scores += [(-score, i)] if score else []
         out += [(item, k, i, -s) for k, (s, i) in enumerate(sorted(scores)[:top], start=1)]
     return out
+
+
+def perplexity(text, known, others):
+    """Of the words of ``text`` in a Kneser-Ney model of the word pairs in ``known``; None without words.
+
+    What is taken off the counts is the same as in the model of ``others``.
+    """
+    count = lambda texts: collections.Counter(p for t in texts for p in zip(["", *t.split()], t.split()))
+    pairs, more = count(known), count(others)
+    kinds, more_kinds = (collections.Counter(w for _, w in x) for x in (pairs, more))
+
+    def discount(*counts):
+        times = collections.Counter(n for c in counts for n in c.values())
+        take = [0.5, 1.0, 1.5]
+        if all(times[n] for n in range(1, 5)):
+            y = times[1] / (times[1] + 2 * times[2])
+            take = [min(max(n - (n + 1) * y * times[n + 1] / times[n], 0.05), n - 0.05) for n in (1, 2, 3)]
+        return lambda n: take[min(n, 3) - 1]
+
+    one, two = discount(kinds, more_kinds), discount(pairs, more)
+    total = sum(kinds.values())
+    unknown = sum(map(one, kinds.values())) / total / (len(kinds) + 1)
+    surprise, words_ = 0.0, (text or "").split()
+    for before, word in zip(["", *words_], words_):
+        p = unknown + ((kinds[word] - one(kinds[word])) / total if word in kinds else 0)
+        after = {w: n for (b, w), n in pairs.items() if b == before}
+        if after:
+            p *= sum(map(two, after.values())) / sum(after.values())
+            p += (after[word] - two(after[word])) / sum(after.values()) if word in after else 0
+        surprise -= math.log(p)
+    return math.exp(surprise / len(words_)) if words_ else None
