@@ -267,6 +267,29 @@ sums AS (
 SELECT year, month, source, placement, product, device, campaigns, {_MEASURES_OUT},
        {_kpis('cost_cents', 'clicks', 'goals', 'transactions', 'revenue')}
 FROM sums"""
+CPO_CHANGE_DRIVERS_SQL = f"""{_BASE},
+monthly AS (
+  SELECT date_trunc('month', date)::DATE AS m, source, product, campaign, sum(cost_cents)::BIGINT AS c, sum(goals)::BIGINT AS g
+  FROM reporting
+  GROUP BY ALL
+),
+totals AS (SELECT m, sum(c)::DOUBLE / 100 AS c, sum(g)::DOUBLE AS g FROM monthly GROUP BY m),
+months AS (
+  SELECT a.m AS m, b.c AS c0, b.g AS g0, a.g AS g1
+  FROM totals a JOIN totals b ON b.m = a.m - INTERVAL 1 MONTH
+  WHERE a.g > 0 AND b.g > 0
+),
+pairs AS (
+  SELECT coalesce(n.m, (b.m + INTERVAL 1 MONTH)::DATE) AS m, coalesce(n.source, b.source) AS source,
+         coalesce(n.product, b.product) AS product, coalesce(n.campaign, b.campaign) AS campaign,
+         coalesce(b.c, 0) AS cb, coalesce(n.c, 0) AS cn, coalesce(b.g, 0) AS gb, coalesce(n.g, 0) AS gn
+  FROM monthly n FULL OUTER JOIN monthly b
+    ON b.m = n.m - INTERVAL 1 MONTH AND b.source = n.source AND b.product = n.product AND b.campaign = n.campaign
+)
+SELECT year(m)::INT AS year, month(m)::INT AS month, source, product, campaign, {_cost('cb')} AS cost_before, {_cost('cn')} AS cost,
+       gb AS goals_before, gn AS goals,
+       (cn::DOUBLE / 100 - c0 / g0 * gn) / g1 - (cb::DOUBLE / 100 - c0 / g0 * gb) / g0 AS effect
+FROM pairs JOIN months USING (m)"""
 CAMPAIGN_DAY_REPORT_SQL = _report(
     "source, campaign", f"date = {YESTERDAY} AND NOT contains(lower(product), 'нд')", "cost DESC, source, campaign"
 )
@@ -539,6 +562,7 @@ EXPECTED_SQL: dict[str, str] = {
     "weekly_report_iso_year": WEEKLY_REPORT_ISO_YEAR_SQL,
     "monthly_report": MONTHLY_REPORT_SQL,
     "monthly_cube": MONTHLY_CUBE_SQL,
+    "cpo_change_drivers": CPO_CHANGE_DRIVERS_SQL,
     "campaign_day_report": CAMPAIGN_DAY_REPORT_SQL,
     "campaign_week_report": CAMPAIGN_WEEK_REPORT_SQL,
     "campaign_comparison": CAMPAIGN_COMPARISON_SQL,

@@ -265,6 +265,17 @@ def monthly_cube(
     return R.monthly_cube(reporting_facts_of(feeds, params))
 
 
+def cpo_change_drivers(
+    spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
+) -> DataFrame:
+    """How far each campaign moved the cost per goal from one month to the next."""
+    feeds, params = open_run(spark, folder, as_of, history_from)
+    path = f"{work_dir(spark, 'cpo_change_drivers')}/sums"
+    sums = reporting_facts_of(feeds, params).groupBy("year", "month", *R.DRIVER_KEYS).agg(*sum_measures())
+    sums.write.parquet(path)
+    return R.cpo_change_drivers(spark.read.parquet(path))
+
+
 def daily_report_display(
     spark: SparkSession, folder: str, as_of: DateArg = None, history_from: DateArg = None
 ) -> DataFrame:

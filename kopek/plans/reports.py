@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from kopek import labels
 from kopek.functions.dates import iso_week_year, yesterday
 from kopek.functions.display import FLOOR, ROUND, display_columns
+from kopek.functions.money import cents_to_decimal
 from kopek.functions.text import contains_ci
 from kopek.operators.aggregate import REPORT_FIGURES, compare_periods, sum_measures, summarize
 from kopek.operators.facts import DEFAULT, Rules
@@ -197,6 +198,37 @@ def monthly_cube(facts: DataFrame, rules: Rules = DEFAULT) -> DataFrame:
     )
 
 
+DRIVER_KEYS = ("source", "product", "campaign")
+
+
+def cpo_change_drivers(sums: DataFrame) -> DataFrame:
+    """How far each campaign moved the cost per goal from one month to the next.
+
+    ``sums`` has the summed measures per ``year``, ``month`` and driver keys.
+    A campaign's effect is what it cost beyond the earlier month's cost per
+    goal, per goal of all, in the later month less the same in the earlier
+    one.  The effects of a month add up to the whole change.  Months without
+    goals are compared with no other.
+    """
+    number = F.col("year") * 12 + F.col("month") - 1
+    pair = lambda at, side: F.struct(at.alias("later"), F.lit(side).alias("side"))
+    # Each month is the later one of a pair and the earlier one of the next.
+    sides = sums.withColumn("pair", F.explode(F.array(pair(number, "now"), pair(number + 1, "before")))).select("*", "pair.*")
+    measures = ("cost_cents", "goals")
+    sum_of = lambda m, side: F.coalesce(F.sum(F.when(F.col("side") == side, F.col(m))), F.lit(0))
+    both = lambda prefix: [sum_of(m, side).alias(f"{prefix}{m}_{side}") for m in measures for side in ("before", "now")]
+    per_month = sides.groupBy("later").agg(*both("all_")).where("all_goals_before > 0 and all_goals_now > 0")
+    # One row per calendar month.
+    rows = sides.groupBy("later", *DRIVER_KEYS).agg(*both("")).join(F.broadcast(per_month), "later")
+    usual = F.col("all_cost_cents_before").cast("double") / F.col("all_goals_before")
+    beyond = lambda side: (F.col(f"cost_cents_{side}") - usual * F.col(f"goals_{side}")) / F.col(f"all_goals_{side}")
+    return rows.select(
+        F.floor(F.col("later") / 12).cast("int").alias("year"), (F.col("later") % 12 + 1).cast("int").alias("month"), *DRIVER_KEYS,
+        cents_to_decimal("cost_cents_before").alias("cost_before"), cents_to_decimal("cost_cents_now").alias("cost"),
+        F.col("goals_before"), F.col("goals_now").alias("goals"), ((beyond("now") - beyond("before")) / 100).alias("effect"),
+    )
+
+
 def geo_type(facts: DataFrame, as_of: Column, rules: Rules = DEFAULT, by: Sequence[str] = ()) -> Report:
     """Month to date per campaign geo and campaign type, as read from the
     campaign names, highest cost first.  Names too short to carry a token

@@ -3,8 +3,8 @@
 Jobs write intermediate and output tables under the shared folder that the
 cluster names in ``spark.checkpoint.dir`` (or that the session set with
 ``setCheckpointDir``), so a lost executor never loses a written step.  Only
-when neither is set, as in a local test session, a fresh local folder is
-created and registered as the checkpoint folder.
+when neither is set in a local session, a fresh local folder is created and
+registered as the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, set to a fresh local one if unset.
+    """The shared checkpoint folder, in a local session a fresh one if unset.
 
     The folder named in ``spark.checkpoint.dir`` is used as it is, so jobs
     that keep outputs per run day find them again from a new session.
@@ -32,6 +32,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="kopek-checkpoints-"))
     return sc.getCheckpointDir().rstrip("/")
 

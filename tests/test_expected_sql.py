@@ -28,6 +28,7 @@ QUERIES = {
     "weekly_report_iso_year": jobs.weekly_report_iso_year,
     "monthly_report": jobs.monthly_report,
     "monthly_cube": jobs.monthly_cube,
+    "cpo_change_drivers": jobs.cpo_change_drivers,
     "campaign_day_report": jobs.campaign_day_report,
     "campaign_week_report": jobs.campaign_week_report,
     "campaign_comparison": jobs.campaign_comparison,
