@@ -17,9 +17,11 @@ PART = 4 << 20
 
 
 def in_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches cut into slices of bounded size by the bytes in ``column``."""
+    """The batches cut into slices of bounded size by the bytes in ``column``, texts or lists of numbers."""
     for batch in batches:
-        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy().astype(np.int64))
+        listed = pa.types.is_list(batch[column].type)
+        lengths = pc.multiply(pc.list_value_length(batch[column]), 8) if listed else pc.binary_length(batch[column])
+        sizes = np.cumsum(pc.fill_null(lengths, 0).to_numpy().astype(np.int64))
         start = 0
         while start < len(batch):
             before = sizes[start - 1] if start else 0
