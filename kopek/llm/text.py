@@ -13,10 +13,6 @@ from kopek.session import work_dir
 SPACES = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
-#: Matches that are placed together.
-BLOCK = 256
-#: Code points of a text that are looked through for a place in it.
-CHUNK = 2048
 SPAN = "struct<start:int,end:int,match:string>"
 
 
@@ -35,45 +31,27 @@ def lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
-def _pieces(text: Column, pattern: str, found: Column) -> Column:
-    """Each match with the length of what lies between it and the one before."""
-    return F.zip_with(
+def _located(text: Column, pattern: str, found: Column) -> Column:
+    """Places the matches: between two of them lies what ``split`` returns."""
+    pieces = F.zip_with(
         found,
         F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)),
         lambda match, gap: F.struct(match.alias("match"), F.length(gap).alias("gap")),
     )
-
-
-def _located(pieces: Column) -> Column:
-    """Places the matches.
-
-    Arrays can only be extended by copying them, so the matches are placed in
-    blocks: first the blocks, by their total lengths, then what is in each.
-    """
-    step = lambda at, piece: at + piece["gap"] + F.length(piece["match"])
-    blocks = F.transform(
-        F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / BLOCK).cast("int")),
-        lambda block: F.slice(pieces, block * BLOCK + 1, F.lit(BLOCK)),
-    )
-    lengths = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), step))
-    starts = F.aggregate(
-        lengths, F.array(F.lit(0)), lambda starts, length: F.concat(starts, F.array(F.element_at(starts, -1) + length))
+    start = lambda at, piece: at["at"] + piece["gap"]
+    end = lambda at, piece: start(at, piece) + F.length(piece["match"])
+    placed = F.aggregate(
+        pieces,
+        F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as array<{SPAN}>)").alias("spans")),
+        lambda at, piece: F.struct(
+            end(at, piece).alias("at"),
+            F.concat(
+                at["spans"],
+                F.array(F.struct(start(at, piece).alias("start"), end(at, piece).alias("end"), piece["match"])),
+            ).alias("spans"),
+        ),
     )
-
-    def place(start: Column, block: Column) -> Column:
-        begin = lambda at, piece: at["at"] + piece["gap"]
-        end = lambda at, piece: begin(at, piece) + F.length(piece["match"])
-        span = lambda at, piece: F.struct(begin(at, piece).alias("start"), end(at, piece).alias("end"), piece["match"])
-        return F.aggregate(
-            block,
-            F.struct(start.alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans")),
-            lambda at, piece: F.struct(
-                end(at, piece).alias("at"), F.concat(at["spans"], F.array(span(at, piece))).alias("spans")
-            ),
-        )["spans"]
-
-    placed = F.flatten(F.zip_with(F.slice(starts, F.lit(1), F.size(lengths)), blocks, place))
-    return F.when(F.size(pieces) > 0, placed).otherwise(F.array().cast(f"array<{SPAN}>"))
+    return F.when(F.size(found) > 0, placed["spans"]).otherwise(F.expr(f"cast(array() as array<{SPAN}>)"))
 
 
 def with_spans(df: DataFrame, text: str, patterns: dict[str, str]) -> DataFrame:
@@ -85,8 +63,7 @@ def with_spans(df: DataFrame, text: str, patterns: dict[str, str]) -> DataFrame:
     found = df.withColumns(
         {f"_{name}": F.regexp_extract_all(F.col(text), F.lit(p), F.lit(0)) for name, p in patterns.items()}
     )
-    cut = found.withColumns({f"_{name}": _pieces(F.col(text), p, F.col(f"_{name}")) for name, p in patterns.items()})
-    placed = cut.withColumns({name: _located(F.col(f"_{name}")) for name in patterns})
+    placed = found.withColumns({name: _located(F.col(text), p, F.col(f"_{name}")) for name, p in patterns.items()})
     return placed.drop(*(f"_{name}" for name in patterns))
 
 
@@ -99,48 +76,13 @@ def of_kind(kind: str, spans: Column) -> Column:
     )
 
 
-def drop_overlapping(df: DataFrame, spans: str, others: str, kinds: Sequence[str]) -> DataFrame:
-    """Takes from ``spans`` those that overlap any of ``others``.
-
-    Both are sorted by start, and the spans of ``spans`` and those of one kind
-    in ``others`` lie apart.  So a span can only overlap the last of a kind
-    that starts before it and the first that starts after it.  Its place in
-    the sorted union of both tells which these are.
-    """
-    for kind in kinds:
-        df = df.withColumn("_others", F.filter(others, lambda s: s["kind"] == kind))
-        marked = lambda column, mark: F.transform(
-            column, lambda s: F.struct(s["start"].alias("start"), F.lit(mark).alias("mark"), s.alias("span"))
-        )
-        union = F.sort_array(F.concat(marked("_others", 0), marked(spans, 1)))
-        placed = F.transform(union, lambda x, at: F.struct(x["mark"].alias("mark"), x["span"].alias("span"), at.alias("at")))
-        df = df.withColumn("_placed", F.when(F.size("_others") > 0, F.filter(placed, lambda x: x["mark"] == 1)))
-
-        def free(x: Column, i: Column) -> Column:
-            before, after = F.get("_others", x["at"] - i - 1), F.get("_others", x["at"] - i)
-            return F.coalesce(before["end"] <= x["span"]["start"], F.lit(True)) & F.coalesce(
-                after["start"] >= x["span"]["end"], F.lit(True)
-            )
-
-        left = F.transform(F.filter("_placed", free), lambda x: x["span"])
-        df = df.withColumn(spans, F.when(F.col("_placed").isNull(), F.col(spans)).otherwise(left))
-    return df.drop("_others", "_placed")
-
-
-def chunks(text: Column) -> Column:
-    """``text`` in parts of equal length, as finding a place in a long string takes long."""
-    return F.transform(
-        F.sequence(F.lit(0), F.floor(F.length(text) / CHUNK).cast("int")), lambda i: F.substring(text, i * CHUNK + 1, F.lit(CHUNK))
+def apart_from(spans: Column, others: Column) -> Column:
+    """The spans that overlap none of ``others``."""
+    return F.filter(
+        spans, lambda s: ~F.exists(others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"]))
     )
 
 
-def part_of(chunked: Column, start: Column, length: Column) -> Column:
-    """At most a chunk's ``length`` code points from ``start`` on."""
-    chunk = F.floor(start / CHUNK).cast("int")
-    around = F.concat(F.coalesce(F.get(chunked, chunk), F.lit("")), F.coalesce(F.get(chunked, chunk + 1), F.lit("")))
-    return F.substring(around, start - chunk * CHUNK + 1, length)
-
-
 def span_text(spans: Column) -> Column:
     """``kind:start:end`` of each span, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
