@@ -1,9 +1,12 @@
-"""Product labels for campaigns that nobody has sorted yet.
+"""What campaign names tell: missing product labels, and misspelt campaigns.
 
 The names of classified campaigns tell which words go with which product, and
 the words of every campaign's name vote for a label.  A campaign's own name is
 taken out of the counts before it is judged, so the suggestions for classified
 campaigns show how far those for the others can be trusted.
+
+Outcomes whose campaign has no spend mostly carry a misspelt name; the closest
+name with spend is suggested for them.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 
 from kopek import labels
 from kopek.functions.text import strip_text
+from kopek.operators.facts import build_facts, load_feeds
 from kopek.plans.jobs import DateArg, open_run, reporting_facts_of
 from kopek.session import work_dir
 
@@ -104,3 +108,44 @@ def suggest_product_labels(
     path = f"{work_dir(spark, 'suggest_product_labels')}/campaigns"
     campaign_labels(reporting_facts_of(feeds, params)).write.parquet(path)
     return suggest_labels(spark.read.parquet(path))
+
+
+def closest_names(wanted: DataFrame, known: DataFrame, parts: int = 16) -> DataFrame:
+    """For names in ``wanted``, the ``known`` name that was most likely meant.
+
+    Both have a column ``campaign`` without repeats, and ``known`` a
+    ``cost_cents``.  Numbers tell campaigns apart, so only names with the same
+    digits in the same order are compared.  At most half of the longer name's
+    characters may differ; of equally close names the one with the higher cost
+    is taken, then the first.  Names without a match are left out.
+
+    Many names may share their digits, or have none: every group is compared
+    in ``parts`` parts, each with its share of the wanted names.
+    """
+    digits = F.regexp_replace("campaign", "[^0-9]", "").alias("digits")
+    wanted = wanted.select("campaign", digits, F.pmod(F.xxhash64("campaign"), F.lit(parts)).cast("int").alias("part"))
+    every_part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")
+    known = known.select(F.col("campaign").alias("name"), "cost_cents", digits, every_part)
+    shorter, longer = (f(F.length("campaign"), F.length("name")) for f in (F.least, F.greatest))
+    pairs = wanted.join(known, ["digits", "part"]).where(2 * (longer - shorter) <= longer)
+    pairs = pairs.select("campaign", "name", "cost_cents", longer.alias("longer"), F.levenshtein("campaign", "name").alias("edits"))
+    best = F.min(F.struct("edits", (-F.col("cost_cents")).alias("cost"), "name", "longer")).alias("best")
+    return pairs.where("2 * edits <= longer").groupBy("campaign").agg(best).select(
+        "campaign", F.col("best.name").alias("suggested_campaign"), F.col("best.edits").alias("edits"),
+        (1 - F.col("best.edits") / F.col("best.longer")).alias("score"),
+    )
+
+
+def suggest_outcome_matches(spark: SparkSession, folder: str, as_of: DateArg = None) -> DataFrame:
+    """Campaigns with outcomes but no spend, each with the spend campaign most likely meant."""
+    feeds, params = open_run(spark, folder, as_of)
+    facts = build_facts(load_feeds(feeds), params.as_of_col, origin=True)
+    outcome = F.col("origin") == "crm"
+    path = f"{work_dir(spark, 'suggest_outcome_matches')}/campaigns"
+    facts.groupBy("campaign").agg(
+        F.count_if(outcome).alias("rows"), F.count_if(~outcome).alias("spend_rows"),
+        *[F.sum(m).alias(m) for m in ("goals", "transactions", "revenue", "cost_cents")],
+    ).write.parquet(path)
+    campaigns = spark.read.parquet(path)
+    unmatched = campaigns.where("spend_rows = 0").select("campaign", "rows", "goals", "transactions", "revenue")
+    return unmatched.join(closest_names(unmatched, campaigns.where("spend_rows > 0")), "campaign", "left")

@@ -290,6 +290,32 @@ SELECT year(m)::INT AS year, month(m)::INT AS month, source, product, campaign,
        gb AS goals_before, gn AS goals,
        (cn::DOUBLE / 100 - c0 / g0 * gn) / g1 - (cb::DOUBLE / 100 - c0 / g0 * gb) / g0 AS effect
 FROM pairs JOIN months USING (m)"""
+SPEND_ALERTS_SQL = f"""{_BASE},
+daily AS (
+  SELECT campaign, date, sum(cost_cents)::BIGINT AS c FROM reporting WHERE date <= {YESTERDAY} GROUP BY ALL
+),
+calendar AS (
+  SELECT campaign, unnest(generate_series(min(date), {YESTERDAY}, INTERVAL 1 DAY))::DATE AS date FROM daily GROUP BY campaign
+),
+days AS (
+  SELECT campaign, date, coalesce(c, 0)::DOUBLE AS c, row_number() OVER (PARTITION BY campaign ORDER BY date) AS n
+  FROM calendar LEFT JOIN daily USING (campaign, date)
+),
+usual AS (
+  SELECT d.campaign, d.date, d.n, d.c, median(p.c) AS usual
+  FROM days d JOIN days p ON p.campaign = d.campaign AND p.n BETWEEN d.n - 28 AND d.n - 1
+  WHERE d.n > 28
+  GROUP BY ALL
+),
+spreads AS (
+  SELECT u.campaign, u.date, u.c, u.usual, median(abs(p.c - u.usual)) AS spread
+  FROM usual u JOIN days p ON p.campaign = u.campaign AND p.n BETWEEN u.n - 28 AND u.n - 1
+  GROUP BY ALL
+)
+SELECT date, campaign, {_cost('c::BIGINT')} AS cost, (usual / 100)::DECIMAL(22,3) AS usual_cost,
+       (spread / 100)::DECIMAL(23,4) AS usual_spread
+FROM spreads
+WHERE usual > 0 AND abs(c - usual) > 5 * spread"""
 CAMPAIGN_DAY_REPORT_SQL = _report(
     "source, campaign", f"date = {YESTERDAY} AND NOT contains(lower(product), 'нд')", "cost DESC, source, campaign"
 )
@@ -563,6 +589,7 @@ EXPECTED_SQL: dict[str, str] = {
     "monthly_report": MONTHLY_REPORT_SQL,
     "monthly_cube": MONTHLY_CUBE_SQL,
     "cpo_change_drivers": CPO_CHANGE_DRIVERS_SQL,
+    "spend_alerts": SPEND_ALERTS_SQL,
     "campaign_day_report": CAMPAIGN_DAY_REPORT_SQL,
     "campaign_week_report": CAMPAIGN_WEEK_REPORT_SQL,
     "campaign_comparison": CAMPAIGN_COMPARISON_SQL,

@@ -42,3 +42,38 @@ def test_without_other_labels_there_is_no_suggestion(spark):
     assert set(suggested(campaigns.suggest_labels(df)).values()) == {(None, None)}
     alone = spark.createDataFrame([("", None), ("c1", "Карты")], "campaign string, product string")
     assert suggested(campaigns.suggest_labels(alone)) == {"": ("Карты", 1.0), "c1": (None, None)}
+
+
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_the_closest_name_with_the_same_digits_is_suggested(spark):
+    # Made-up names: suffixes, swapped letters, Cyrillic, ties, and names without digits.
+    wanted = ["c7_msk-flayt", "c8_mks_ad", "c9_спб_поиск", "brand", "", "c1", "x5", "c44_a"]
+    known = [("c7_msk", 5), ("c8_msk", 9), ("c8_msk_ad", 1), ("c9_спб_поис", 1), ("c9_спб_поиск ", 2), ("brant", 3),
+             ("brend", 3), ("a5", 1), ("b5", 1), ("c4_a", 10), ("c44_abcdefgh", 10), ("c1_0", 1)]
+    digits = lambda s: "".join(c for c in s if c in "0123456789")
+    expected = {}
+    for a in wanted:
+        near = [(edits(a, b), -cost, b) for b, cost in known if digits(a) == digits(b) and 2 * edits(a, b) <= max(len(a), len(b))]
+        if near:
+            n, _, b = min(near)
+            expected[a] = (b, n, 1 - n / max(len(a), len(b)))
+    got = campaigns.closest_names(
+        spark.createDataFrame([(a,) for a in wanted], "campaign string"),
+        spark.createDataFrame(known, "campaign string, cost_cents long"),
+    ).collect()
+    assert {r.campaign: (r.suggested_campaign, r.edits, r.score) for r in got} == expected
+    assert expected["c7_msk-flayt"][0] == "c7_msk" and expected["brand"][0] == "brant" and "c44_a" not in expected
+
+
+def test_every_unmatched_campaign_has_one_row(spark, small):
+    rows = campaigns.suggest_outcome_matches(spark, small).collect()
+    assert len({r.campaign for r in rows}) == len(rows) > 0
+    assert all(r.rows > 0 and (r.score is None) == (r.suggested_campaign is None) for r in rows)

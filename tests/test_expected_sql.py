@@ -3,7 +3,7 @@
 import pytest
 
 from frames import diff, duck_connect, duck_rows, spark_rows
-from kopek.plans import audits, history, jobs
+from kopek.plans import audits, history, jobs, spend
 from kopek.plans.expected_sql import EXPECTED_SQL
 
 QUERIES = {
@@ -29,6 +29,7 @@ QUERIES = {
     "monthly_report": jobs.monthly_report,
     "monthly_cube": jobs.monthly_cube,
     "cpo_change_drivers": jobs.cpo_change_drivers,
+    "spend_alerts": spend.spend_alerts,
     "campaign_day_report": jobs.campaign_day_report,
     "campaign_week_report": jobs.campaign_week_report,
     "campaign_comparison": jobs.campaign_comparison,
