@@ -19,8 +19,11 @@ from kopek.sources.tables import read_table
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 5, 6), (0, 1, 4, 5, 7))
 #: For items of fewer than ``SHORT`` words: one misses any changed word of five.
 SHORT_MASKS, SHORT = ((0, 1, 3), (0, 2, 3)), 8
-#: Size of the bitmap that sorts out most positions before they are joined.
-BITS = 19
+#: Items of fewer words are too common in prose to tell anything there.
+LEAST = 5
+#: The bitmap that sorts out most positions before they are joined has 2 to the
+#: power of this many bits: 16 for every seed, within these limits.
+BITS = (19, 23)
 
 
 def _with_words(df: DataFrame) -> DataFrame:
@@ -35,21 +38,33 @@ def _masked(mask: int):
     return lambda x, i: F.xxhash64(F.lit(mask), x, *(F.get("words", i + k) for k in others))
 
 
-def _bit(key: Column) -> tuple[Column, Column]:
+def bits_for(seeds: int) -> int:
+    """The size of the bitmap for so many seeds, as a power of 2."""
+    return min(max((16 * seeds).bit_length(), BITS[0]), BITS[1])
+
+
+def _bit(key: Column, bits: int) -> tuple[Column, Column]:
     """The word of the bitmap that ``key`` falls in, and its bit there."""
     one = F.lit(1).cast("long")
     return (
-        F.shiftrightunsigned(key, 64 - BITS + 6).cast("int"),
+        F.shiftrightunsigned(key, 64 - bits + 6).cast("int"),
         F.call_function("shiftleft", one, key.bitwiseAND(F.lit(63)).cast("int")),
     )
 
 
-def _bitmap(keys: DataFrame) -> Column:
-    """A constant array of fixed size with the bits of all ``key`` set."""
-    word, bit = _bit(F.col("key"))
+def _bitmap(keys: DataFrame, size: int) -> Column:
+    """A constant array of 2 to the power of ``size`` bits with those of all ``key`` set."""
+    word, bit = _bit(F.col("key"), size)
     rows = keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).collect()
     bits = {row.word: row.bits for row in rows}
-    return F.split(F.lit(",".join(str(bits.get(i, 0)) for i in range(1 << (BITS - 6)))), ",").cast("array<bigint>")
+    return F.split(F.lit(",".join(str(bits.get(i, 0)) for i in range(1 << (size - 6)))), ",").cast("array<bigint>")
+
+
+def _whole_lines(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """``id`` and ``item`` of the short items that are a whole line of a text."""
+    lines = _with_words(texts.select("id", F.explode(F.split("text", "\n", -1)).alias("text")))
+    lines = lines.where(F.size("words").between(1, LEAST - 1)).select("id", "words").distinct()
+    return lines.join(items, "words").select("id", "item")
 
 
 def find_contaminated(
@@ -67,13 +82,15 @@ def find_contaminated(
     ``items`` lists the benchmark items of which a document holds ``window``
     words in a row with at least ``min_equal`` of them equal.  Case and
     punctuation do not count.  Of an item with fewer words than ``window`` the
-    same share must be equal; items with fewer than five words are not looked
-    for.  Null texts are empty.  Rows with a null id have no items.
+    same share must be equal; an item with fewer than five words must be a
+    whole line of the document.  Items without words are in no document.  Null
+    texts are empty.  Rows with a null id have no items.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     items = _with_words(benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")))
-    items = stored(spark, items.where("size(words) >= 5 and item is not null").select("item", "words"), "benchmark_items")
+    items = stored(spark, items.where("size(words) > 0 and item is not null").select("item", "words"), "benchmark_items")
+    tiny, items = items.where(F.size("words") < LEAST), items.where(F.size("words") >= LEAST)
     seeds = None
     short = items.where(F.size("words") < SHORT)
     masks = MASKS if short.isEmpty() else MASKS + SHORT_MASKS
@@ -82,12 +99,13 @@ def find_contaminated(
         part = (items if mask < len(MASKS) else short).select("item", F.posexplode(F.slice(F.transform("words", _masked(mask)), F.lit(1), whole)))
         seeds = part if seeds is None else seeds.union(part)
     seeds = stored(spark, seeds.toDF("item", "place", "key"), "benchmark_seeds")
-    bitmap = _bitmap(seeds)
+    size = bits_for(seeds.count())
+    bitmap = _bitmap(seeds, size)
 
     def hits(mask: int) -> Column:
         """Place and hash of the positions whose bit is set."""
         def look(x: Column, i: Column) -> Column:
-            word, bit = _bit(x)
+            word, bit = _bit(x, size)
             return F.when(F.get(bitmap, word).bitwiseAND(bit) != 0, F.struct(i.alias("place"), x.alias("key")))
 
         return F.filter(F.transform(f"masked{mask}", look), lambda hit: hit.isNotNull())
@@ -121,8 +139,11 @@ def find_contaminated(
     held = (
         _with_words(texts.join(suspects.hint("merge"), "id"))
         .select("id", "words", F.explode("suspects").alias("suspect")).where(passage(F.col("suspect")))
-        .groupBy("id").agg(F.array_sort(F.collect_set("suspect.item")).alias("items"))
+        .select("id", "suspect.item")
     )
+    if not tiny.isEmpty():
+        held = held.union(_whole_lines(texts.where("id is not null"), tiny))
+    held = held.groupBy("id").agg(F.array_sort(F.collect_set("item")).alias("items"))
     items_held = F.coalesce("items", F.array().cast(held.schema["items"].dataType))
     return texts.select("id").join(held, "id", "left").select(
         F.col("id").alias(id_col), items_held.alias("items"), (F.size(items_held) > 0).alias("contaminated")
