@@ -14,7 +14,7 @@ from kopek.plans.jobs import DateArg, facts_of, open_run, reporting_facts_of
 from kopek.session import work_dir
 
 #: Spaces and no-break spaces at either end of a name.
-OUTER_BLANKS = "^[  ]+|[  ]+$"
+OUTER_BLANKS = "^[ \u00a0]+|[ \u00a0]+$"
 
 
 # Alerts ---------------------------------------------------------------------
