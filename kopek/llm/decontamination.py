@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kopek.llm.text import stored
+from kopek.llm.text import bit_of, stored
 from kopek.sources.tables import read_table
 
 #: Places of the words that each mask reads, from the place it lies on.  One of
@@ -43,18 +43,9 @@ def bits_for(seeds: int) -> int:
     return min(max((16 * seeds).bit_length(), BITS[0]), BITS[1])
 
 
-def _bit(key: Column, bits: int) -> tuple[Column, Column]:
-    """The word of the bitmap that ``key`` falls in, and its bit there."""
-    one = F.lit(1).cast("long")
-    return (
-        F.shiftrightunsigned(key, 64 - bits + 6).cast("int"),
-        F.call_function("shiftleft", one, key.bitwiseAND(F.lit(63)).cast("int")),
-    )
-
-
 def _bitmap(keys: DataFrame, size: int) -> Column:
     """A constant array of 2 to the power of ``size`` bits with those of all ``key`` set."""
-    word, bit = _bit(F.col("key"), size)
+    word, bit = bit_of(F.col("key"), size)
     rows = keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).collect()
     bits = {row.word: row.bits for row in rows}
     return F.split(F.lit(",".join(str(bits.get(i, 0)) for i in range(1 << (size - 6)))), ",").cast("array<bigint>")
@@ -105,7 +96,7 @@ def find_contaminated(
     def hits(mask: int) -> Column:
         """Place and hash of the positions whose bit is set."""
         def look(x: Column, i: Column) -> Column:
-            word, bit = _bit(x, size)
+            word, bit = bit_of(x, size)
             return F.when(F.get(bitmap, word).bitwiseAND(bit) != 0, F.struct(i.alias("place"), x.alias("key")))
 
         return F.filter(F.transform(f"masked{mask}", look), lambda hit: hit.isNotNull())
