@@ -92,3 +92,17 @@ def test_every_file_is_bound_by_its_own_header(spark, scratch):
     spark.createDataFrame([("b", "a", "c")], "y string, x string, z string").coalesce(1).write.mode("append").option("header", True).option("sep", ";").csv(f"{scratch}/in")
     schema = spark.createDataFrame([], "x string, y string").schema
     assert [tuple(r) for r in read_feed_csv(spark, f"{scratch}/in", schema).collect()] == [("a", "b")] * 2
+
+
+@pytest.mark.parametrize("name,split", [("one line", True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_fields_hold_line_breaks(spark, scratch, name, split):
+    rows = spark.createDataFrame([(f'{name}; "{i}"', i) for i in range(3000)], "name string, n int")
+    write_report_csv(rows, f"{scratch}/in")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        back = read_feed_csv(spark, f"{scratch}/in", rows.schema, encoding="cp1251")
+        assert (back.rdd.getNumPartitions() > 1) == split
+        assert sorted(back.collect()) == sorted(rows.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
