@@ -103,7 +103,8 @@ def first_deliveries(batch: DataFrame, applied: DataFrame | None) -> DataFrame:
     if applied is not None:
         first = first.join(applied, [FEED, "exported_at"], "left").withColumn("first", F.coalesce("landed", "first"))
     first = first.select(FEED, "exported_at", F.col("first").alias(DELIVERY))
-    return batch.join(first, [FEED, "exported_at", DELIVERY], "left_semi")
+    # One row per export; the batch itself is not shuffled.
+    return batch.join(F.broadcast(first), [FEED, "exported_at", DELIVERY], "left_semi")
 
 
 def land_batch(batch: DataFrame, batch_id: int, raw_dir: str) -> set:
