@@ -101,6 +101,7 @@ def expand_feeds(
 def with_first_days(feeds: Feeds, expanded: Feeds, run_days: DataFrame) -> Feeds:
     """Adds each outcome copy's ``first_day`` for its run day."""
     first_days = crm_first_day_by_run_day(feeds.crm, run_days)
-    crm = expanded.crm.join(first_days, RUN_DAY)
+    # One row per run day; otherwise all copies of a run day would go to one task.
+    crm = expanded.crm.join(F.broadcast(first_days), RUN_DAY)
     return Feeds(expanded.direct, expanded.ga, crm)
 
