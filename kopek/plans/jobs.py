@@ -301,13 +301,18 @@ DIGEST_SECTIONS = (
 )
 
 
-def digest_reports(facts: DataFrame, params: RunParams, rules: Rules = DEFAULT, repaired: bool = False) -> dict:
+def digest_reports(
+    facts: DataFrame, params: RunParams, rules: Rules = DEFAULT, repaired: bool = False, campaigns: DataFrame | None = None
+) -> dict:
     """The nine digest reports of one run, by section name.
 
+    The two campaign reports are made from ``campaigns``, if given; then
+    ``facts`` needs no campaigns.
     ``repaired`` applies the report repairs of the corrected run: the exact
     unclassified label, campaign periods ending yesterday, ISO week years.
     """
     a = params.as_of_col
+    campaigns = facts if campaigns is None else campaigns
     return {
         "daily_report": R.daily(facts, rules),
         "daily_yandex_report": R.daily_yandex(facts, rules),
@@ -316,8 +321,8 @@ def digest_reports(facts: DataFrame, params: RunParams, rules: Rules = DEFAULT,
         "monthly_report": R.monthly(facts, rules),
         "source_mtd_report": R.source_mtd(facts, a, rules),
         "product_comparison": R.product_comparison(facts, a, rules),
-        "unclassified_report": R.unclassified(facts, a, rules, exact_label=repaired),
-        "campaign_comparison": R.campaign_comparison(facts, a, rules, exact_label=repaired, bounded=repaired),
+        "unclassified_report": R.unclassified(campaigns, a, rules, exact_label=repaired),
+        "campaign_comparison": R.campaign_comparison(campaigns, a, rules, exact_label=repaired, bounded=repaired),
     }
 
 

@@ -12,7 +12,9 @@ Plan of one run:
    source, placement, product) once and write the sums.  All ten reports
    are coarser sums of these, because every measure is additive and every
    report filter is on columns of that grain.
-4. Build each report from the detail sums, write it in display text, and
+4. Sum these once more without campaign, device and placement, for the
+   reports that need none of them.
+5. Build each report from these sums, write it in display text, and
    build the digest from the same reports.
 
 Outputs live in ``out_dir`` (by default a folder per run day under the
@@ -31,7 +33,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kopek.operators.aggregate import REPORT_MEASURES
+from kopek.operators.aggregate import REPORT_MEASURES, sum_measures
 from kopek.operators.facts import CORRECTED, DEFAULT, Rules, public_facts, reporting_rows
 from kopek.plans.context import RunParams, resolve_params
 from kopek.plans.jobs import build_digest, detail_sums, digest_reports, facts_of
@@ -61,6 +63,8 @@ REPORT_FILES = (
 # Reports too large to pass through one task are written as several files.
 PARTITIONED_FILES = frozenset({"unclassified_report", "campaign_comparison", "detail_report"})
 
+CAMPAIGN_KEYS = ("campaign", "device", "placement")
+
 REPORT_ENCODING = "cp1251"
 
 # Output writes of one run that Spark may run at the same time.
@@ -82,9 +86,16 @@ def _write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     return int(seen.get["rows"])
 
 
-def run_reports(sums: DataFrame, params: RunParams, rules: Rules, repaired: bool) -> dict[str, Report]:
-    """The ten report files' reports, from the detail sums."""
-    reports = digest_reports(sums, params, rules, repaired)
+def day_sums(sums: DataFrame) -> DataFrame:
+    """The detail sums per day, source and product: few rows, however many campaigns there are."""
+    return sums.groupBy(*(k for k in R.DETAIL_KEYS if k not in CAMPAIGN_KEYS)).agg(*sum_measures())
+
+
+def run_reports(
+    sums: DataFrame, params: RunParams, rules: Rules, repaired: bool, days: DataFrame | None = None
+) -> dict[str, Report]:
+    """The ten report files' reports, from the detail sums; those without campaigns from ``days``, if given."""
+    reports = digest_reports(sums if days is None else days, params, rules, repaired, campaigns=sums)
     reports["detail_report"] = R.detail(sums, rules)
     return reports
 
@@ -154,7 +165,10 @@ def run_feeds(feeds: Feeds, params: RunParams, out: str, corrected: bool = False
     _write_parquet(detail_sums(rows), f"{stage}/detail_sums")
     sums = spark.read.parquet(f"{stage}/detail_sums")
 
-    reports = run_reports(sums, params, rules, repaired=corrected)
+    _write_parquet(day_sums(sums), f"{stage}/day_sums")
+    days = spark.read.parquet(f"{stage}/day_sums")
+
+    reports = run_reports(sums, params, rules, repaired=corrected, days=days)
     # The report files and the digest are independent small jobs over the
     # detail sums; Spark runs jobs submitted from several threads at once.
     allow_charset(spark, REPORT_ENCODING)

@@ -92,3 +92,14 @@ def test_campaign_files_are_written_by_many_tasks_in_report_order(spark, small,
     assert len({r.file for r in lines}) > 1 and len(lines) == n
     expected = [(r.source, r.campaign) for r in report.ordered().collect()]
     assert [tuple(r.line.split(";")[:2]) for r in lines] == expected
+
+
+def test_reports_without_campaigns_are_the_same_from_sums_per_day(spark, small):
+    feeds, params = jobs.open_run(spark, small)
+    sums = run.detail_sums(jobs.reporting_facts_of(feeds, params)).persist()
+    days = run.day_sums(sums)
+    assert not {"campaign", "device", "placement"} & set(days.columns)
+    one, two = (run.run_reports(sums, params, run.DEFAULT, False, days=d) for d in (None, days))
+    for name in ("weekly_report", "source_mtd_report", "product_comparison"):
+        assert sorted(map(str, one[name].frame.collect())) == sorted(map(str, two[name].frame.collect()))
+    sums.unpersist()
