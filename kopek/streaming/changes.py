@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from kopek.operators.aggregate import REPORT_MEASURES
 from kopek.operators.facts import FACT_KEYS, build_facts, load_feeds, reporting_rows
-from kopek.operators.feeds import crm_first_day
-from kopek.operators.snapshots import RUN_DAY, export_day, exported_by, row_date
+from kopek.operators.feeds import crm_first_day, dated_since
+from kopek.operators.snapshots import RUN_DAY, exported_by, row_date
 from kopek.plans import reports as R
 from kopek.plans.context import resolve_params
 from kopek.plans.jobs import DateArg
@@ -80,10 +80,14 @@ class PublishedReport:
         All days may change when an earlier first day of the outcome feed
         arrives, as the rows of the first day are left out.
         """
-        first = lambda day: exported_by(feeds.crm, day).agg(F.min("date")).first()[0]
-        if first(run_day) != first(run_day - ONE_DAY):
+        start = F.lit(run_day).cast("timestamp_ntz")
+        first = exported_by(feeds.crm, run_day).agg(
+            F.min("date").alias("now"), F.min(F.when(F.col("exported_at") < start, F.col("date"))).alias("before")
+        ).first()
+        if first["now"] != first["before"]:
             return None
-        new = feeds.map(lambda name, df: exported_by(df, run_day).where(export_day() == F.lit(run_day)).select(row_date(name).alias("day")))
+        # Bounds on the export time itself reach the Parquet scan.
+        new = feeds.map(lambda name, df: exported_by(df, run_day).where(F.col("exported_at") >= start).select(row_date(name).alias("day")))
         # One row per calendar day.
         days = new.direct.unionByName(new.ga).unionByName(new.crm).distinct().collect()
         return {r["day"] for r in days if r["day"] and r["day"] >= self.history_from} | {run_day - ONE_DAY, run_day}
@@ -93,7 +97,8 @@ class PublishedReport:
         seen = feeds.map(lambda _name, df: exported_by(df, run_day))
         first = crm_first_day(seen.crm)
         if days is not None:
-            seen = seen.map(lambda name, df: df.where(row_date(name).isin(days)))
+            # The bound on the date text skips most of the history in the scan.
+            seen = seen.map(lambda name, df: dated_since(df, min(days)).where(row_date(name).isin(days)))
         facts = build_facts(load_feeds(seen, crm_first=first), F.lit(run_day))
         return R.detail(reporting_rows(facts, F.lit(self.history_from))).frame.select(*FACT_KEYS, *REPORT_MEASURES)
 

@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 
@@ -81,3 +82,8 @@ def test_changes_of_the_stored_feeds(spark, small):
     last = dt.date(2021, 1, 3)
     got = changes.detail_report_changes(spark, small, as_of=last).collect()
     assert normalized(got) == normalized(expected_changes(spark, small, FIRST, last))
+
+
+def test_a_run_reads_only_the_history_that_it_can_change(spark, folder, scratch):
+    rebuilt = changes.PublishedReport(spark, f"{scratch}/out", FIRST).rebuilt(read_feeds(spark, folder), LAST, {LAST})
+    assert re.search(r"date#\d+ >= 2021-01-04", rebuilt._jdf.queryExecution().optimizedPlan().toString())
