@@ -4,6 +4,8 @@ Each feed's daily exports arrive as files in a folder; Spark's file source
 reads them oldest first, a bounded number of files per micro-batch.  The
 three feeds are read as one query (a union of the three file streams), so
 every micro-batch is processed once, in order, by one ``foreachBatch``.
+The stream only tells which exports each new file holds; a batch's rows are
+read from its files when they are landed.
 
 An export counts once, however often it is delivered.  A delivery is a folder
 of files below the feed's folder.  All files of an export's first delivery are
@@ -22,7 +24,10 @@ rest.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +40,7 @@ FEED = "feed"
 DAY = "day"
 BATCH = "batch"
 DELIVERY = "delivery"
+FILE = "file"
 
 # File-source options: exports are replayed whole however old their files
 # are, so the age limit is far beyond any history kept.
@@ -48,10 +54,10 @@ def _folder_path(spark: SparkSession, folder: str) -> str:
 
 
 def export_stream(spark: SparkSession, export_dirs: Mapping[str, str], max_files_per_trigger: int = 100) -> DataFrame:
-    """One stream of all feeds' exports, with ``feed``, ``delivery`` and
-    ``delivered_at`` columns.
+    """One stream of the exports that arrive for all feeds.
 
-    Columns missing from a feed are null in its rows.
+    Columns: ``feed``, ``exported_at``, the ``file``, when it was delivered
+    and the feed's folder.  No other column of the files is read.
     """
     parts = []
     for feed in FEED_NAMES:
@@ -62,22 +68,40 @@ def export_stream(spark: SparkSession, export_dirs: Mapping[str, str], max_files
             .option("recursiveFileLookup", "true")
             .parquet(export_dirs[feed])
         )
-        file = F.col("_metadata.file_path")
-        parent = F.regexp_extract(file, "^(.*)/[^/]*$", 1)
-        loose = F.regexp_replace(parent, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "") == _folder_path(spark, export_dirs[feed])
-        error = F.concat(F.lit("Each delivery needs a folder of its own below the feed's folder: "), file)
-        delivery = F.when(loose, F.raise_error(error).cast("string")).otherwise(parent)
-        delivered_at = F.col("_metadata.file_modification_time")
-        parts.append(s.select("*", F.lit(feed).alias(FEED), delivery.alias(DELIVERY), delivered_at.alias("delivered_at")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+        parts.append(
+            s.select(
+                F.lit(feed).alias(FEED), "exported_at",
+                F.col("_metadata.file_path").alias(FILE),
+                F.col("_metadata.file_modification_time").alias("delivered_at"),
+                F.lit(_folder_path(spark, export_dirs[feed])).alias("folder"),
+            )
+        )
+    return reduce(DataFrame.union, parts)
+
+
+def arrived_exports(batch: DataFrame) -> DataFrame:
+    """One row per export and file of a micro-batch, with its ``delivery``."""
+    parent = F.regexp_extract(FILE, "^(.*)/[^/]*$", 1)
+    loose = F.regexp_replace(parent, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "") == F.col("folder")
+    error = F.concat(F.lit("Each delivery needs a folder of its own below the feed's folder: "), FILE)
+    delivery = F.when(loose, F.raise_error(error).cast("string")).otherwise(parent)
+    return batch.distinct().select(FEED, "exported_at", FILE, "delivered_at", delivery.alias(DELIVERY))
+
 
+def _readable(file: str) -> str:
+    """The path of a file that ``_metadata`` names, as Spark's readers take it."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", unquote(file))
 
-def feed_rows(batch: DataFrame, feed: str) -> DataFrame:
-    """The batch's rows of one feed, in that feed's own columns."""
-    return batch.filter(F.col(FEED) == feed).select(*FEED_SCHEMAS[feed].names)
+
+def export_rows(exports: DataFrame, feed: str) -> DataFrame:
+    """The feed's rows that belong to ``exports``, read from their files."""
+    spark = exports.sparkSession
+    wanted = exports.filter(F.col(FEED) == feed).select(FILE, "exported_at")
+    files = [_readable(r[FILE]) for r in wanted.select(FILE).distinct().collect()]
+    if not files:
+        return spark.createDataFrame([], FEED_SCHEMAS[feed])
+    rows = spark.read.schema(FEED_SCHEMAS[feed]).parquet(*files).withColumn(FILE, F.col("_metadata.file_path"))
+    return rows.join(F.broadcast(wanted), [FILE, "exported_at"], "left_semi").select(*FEED_SCHEMAS[feed].names)
 
 
 def raw_path(raw_dir: str, feed: str) -> str:
@@ -114,39 +138,47 @@ def land_batch(batch: DataFrame, batch_id: int, raw_dir: str) -> set:
     it wrote before.  Returns the distinct row dates of the landed rows (one
     value per calendar day).
     """
-    batch = first_deliveries(batch, applied_exports(batch.sparkSession, raw_dir, batch_id))
-    for feed in FEED_NAMES:
-        rows = feed_rows(batch, feed).withColumn(DAY, row_date(feed))
-        (
+    spark = batch.sparkSession
+    # These tables have one row per export and file, so one task holds them.
+    arrived = arrived_exports(batch).coalesce(1).persist()
+    first = first_deliveries(arrived, applied_exports(spark, raw_dir, batch_id)).coalesce(1).persist()
+    try:
+        parts = []
+        for feed in FEED_NAMES:
+            path = f"{raw_path(raw_dir, feed)}/{BATCH}={batch_id}"
             # Sorted by date inside each file, so Parquet row-group
             # statistics let a later read of a few days skip the rest.
-            rows.sortWithinPartitions(DAY)
-            .write.mode("overwrite")
-            .parquet(f"{raw_path(raw_dir, feed)}/{BATCH}={batch_id}")
-        )
-    day = F.coalesce(*[F.when(F.col(FEED) == f, row_date(f)) for f in FEED_NAMES])
-    per_day = (
-        batch.withColumn(DAY, day)
-        .groupBy(FEED, "exported_at", DAY)
-        .agg(
-            F.count(F.lit(1)).alias("rows"), F.count("date").alias("dated_rows"), F.min("date").alias("earliest_text"),
-            F.min(DELIVERY).alias(DELIVERY),
-        )
-        .persist()
-    )
+            rows = export_rows(first, feed).withColumn(DAY, row_date(feed)).sortWithinPartitions(DAY)
+            rows.write.mode("overwrite").parquet(path)
+            landed = spark.read.schema(rows.schema).parquet(path)
+            counts = landed.groupBy("exported_at", DAY, "date").agg(F.count(F.lit(1)).alias("rows"))
+            parts.append(counts.withColumn(FEED, F.lit(feed)))
+        return record_exports(reduce(DataFrame.union, parts), first, f"{accounting_path(raw_dir)}/{BATCH}={batch_id}")
+    finally:
+        first.unpersist()
+        arrived.unpersist()
+
+
+def record_exports(counts: DataFrame, first: DataFrame, path: str) -> set:
+    """Writes the accounting of a batch's landed exports; returns their row dates.
+
+    ``counts`` has the rows per feed, export, ``day`` and date text, ``first``
+    the delivery that each export came with.
+    """
+    counts = counts.coalesce(1).persist()
     try:
-        exports = per_day.groupBy(FEED, "exported_at").agg(
+        exports = counts.groupBy(FEED, "exported_at").agg(
             F.sum("rows").alias("rows"),
-            F.sum("dated_rows").alias("dated_rows"),
+            F.sum(F.when(F.col("date").isNotNull(), F.col("rows")).otherwise(0)).alias("dated_rows"),
             F.min(DAY).alias("earliest_date"),
             F.max(DAY).alias("latest_date"),
-            F.min("earliest_text").alias("earliest_text"),
-            F.min(DELIVERY).alias(DELIVERY),
+            F.min("date").alias("earliest_text"),
         )
-        exports.write.mode("overwrite").parquet(f"{accounting_path(raw_dir)}/{BATCH}={batch_id}")
-        return {r[DAY] for r in per_day.filter(F.col(DAY).isNotNull()).select(DAY).distinct().collect()}
+        deliveries = first.groupBy(FEED, "exported_at").agg(F.min(DELIVERY).alias(DELIVERY))
+        exports.join(F.broadcast(deliveries), [FEED, "exported_at"]).write.mode("overwrite").parquet(path)
+        return {r[DAY] for r in counts.filter(F.col(DAY).isNotNull()).select(DAY).distinct().collect()}
     finally:
-        per_day.unpersist()
+        counts.unpersist()
 
 
 def raw_schema(feed: str) -> T.StructType:
@@ -229,11 +261,7 @@ def land_exports(
     raw_dir = f"{out_dir}/raw"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            land_batch(batch, batch_id, raw_dir)
-        finally:
-            batch.unpersist()
+        land_batch(batch, batch_id, raw_dir)
 
     run_to_end(export_stream(spark, export_dirs, max_files_per_trigger), process, f"{out_dir}/_checkpoint")
     return landing_accounting(spark, raw_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from frames import diff, spark_rows
 from kopek.plans import jobs
 from kopek.sources.tables import DIRECT, FEED_NAMES, FEED_SCHEMAS, read_table
-from kopek.streaming.exports import land_exports
+from kopek.streaming.exports import export_stream, land_exports
 from kopek.streaming.live import keep_current, latest_export_day_in, stored_daily, stored_detail, stored_facts
 
 CUTS = (dt.datetime(2020, 7, 1), dt.datetime(2020, 11, 1))
@@ -152,3 +152,14 @@ def test_rows_with_unreadable_dates_count_as_dated(spark, tmp_path):
     spark.createDataFrame(rows, FEED_SCHEMAS[DIRECT]).coalesce(1).write.parquet(f"{dirs[DIRECT]}/one")
     landed = land_exports(spark, dirs, f"{tmp_path}/out").collect()
     assert [(r.rows, r.dated_rows, r.earliest_date) for r in landed] == [(3, 2, dt.date(2020, 5, 1))]
+
+
+def test_exports_are_found_by_export_time_alone_in_folders_of_any_name(spark, tmp_path):
+    # Made-up rows of one export.
+    row = ("2020-05-01", "c1_msk", 1, "MOBILE", "yandex", "сеть", "Карты", 10, 1, 1.5, dt.datetime(2020, 5, 2, 5))
+    dirs = {feed: f"{tmp_path}/{feed}" for feed in FEED_NAMES}
+    for feed in FEED_NAMES[1:]:
+        spark.createDataFrame([], FEED_SCHEMAS[feed]).write.parquet(f"{dirs[feed]}/none")
+    spark.createDataFrame([row] * 2, FEED_SCHEMAS[DIRECT]).coalesce(1).write.parquet(f"{dirs[DIRECT]}/1 of 2 [50%] выгрузка")
+    assert not {"date", "campaign_name", "cost"} & set(export_stream(spark, dirs).columns)
+    assert [r.rows for r in land_exports(spark, dirs, f"{tmp_path}/out").collect()] == [2]
