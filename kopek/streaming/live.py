@@ -23,7 +23,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kopek import labels
@@ -80,22 +80,25 @@ def raw_feeds_for_days(spark: SparkSession, raw_dir: str, days: Iterable[_dt.dat
     return Feeds(*(one(f) for f in FEED_NAMES))
 
 
-def replace_days(df: DataFrame, path: str, days: Iterable[_dt.date], present: set[_dt.date]) -> None:
+def replace_days(df: DataFrame, path: str, days: Iterable[_dt.date]) -> None:
     """Replaces the ``date`` partitions of ``days`` in the table at ``path``
-    with the rows of ``df``, whose dates are ``present``; a day without rows
-    becomes an empty partition."""
+    with the rows of ``df``; a day without rows becomes an empty partition."""
+    written = Observation()
+    found = F.array_join(F.collect_set(F.col("date").cast("string")), ",")
     (
         # Rebalance lets adaptive execution size the files of each day:
         # small days share a task, a large day is split over several.
-        df.hint("rebalance", "date")
+        df.observe(written, found.alias("days")).hint("rebalance", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
         .parquet(path)
     )
+    present = written.get["days"].split(",")
     empty = df.drop("date").limit(0)
-    for day in sorted(set(days) - present):
-        empty.write.mode("overwrite").parquet(f"{path}/date={day.isoformat()}")
+    for day in sorted(set(days)):
+        if day.isoformat() not in present:
+            empty.write.mode("overwrite").parquet(f"{path}/date={day.isoformat()}")
 
 
 class LiveTables:
@@ -119,11 +122,7 @@ class LiveTables:
         return f"{self.out_dir}/{output}"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            days = land_batch(batch, batch_id, self.raw_dir)
-        finally:
-            batch.unpersist()
+        days = land_batch(batch, batch_id, self.raw_dir)
         before, after = crm_first_days(self.spark, self.raw_dir, batch_id)
         if before != after:
             days |= {d for d in (_as_day(before), _as_day(after)) if d is not None}
@@ -134,19 +133,21 @@ class LiveTables:
         feeds = raw_feeds_for_days(self.spark, self.raw_dir, days, batch_id)
         first = F.lit(crm_first).cast("string")
         facts = build_facts(load_feeds(feeds, DEFAULT, crm_first=first), F.lit(self.as_of), DEFAULT)
-        facts = facts.persist()
+        # One output is written straight from the raw rows and computes only what it needs.
+        if len(self.outputs) > 1:
+            facts = facts.persist()
         try:
-            present = {r["date"] for r in facts.select("date").distinct().collect()}
             if FACTS in self.outputs:
-                replace_days(public_facts(facts), self.path(FACTS), days, present)
+                replace_days(public_facts(facts), self.path(FACTS), days)
             rows = reporting_rows(facts, F.lit(self.history_from))
             report_days = {d for d in days if d >= self.history_from}
             if DAILY in self.outputs and report_days:
-                replace_days(R.daily(rows).frame, self.path(DAILY), report_days, present)
+                replace_days(R.daily(rows).frame, self.path(DAILY), report_days)
             if DETAIL in self.outputs and report_days:
-                replace_days(R.detail(rows).frame, self.path(DETAIL), report_days, present)
+                replace_days(R.detail(rows).frame, self.path(DETAIL), report_days)
         finally:
-            facts.unpersist()
+            if len(self.outputs) > 1:
+                facts.unpersist()
 
     def run_days(self) -> set[_dt.date]:
         """The run days whose rules some stored day may still follow."""
