@@ -106,3 +106,11 @@ def test_a_large_file_is_split_unless_fields_hold_line_breaks(spark, scratch, na
         assert sorted(back.collect()) == sorted(rows.collect())
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_compressed_files_are_read_like_plain_ones(spark, scratch):
+    crm = tricky_crm(spark)
+    write_report_csv(crm, f"{scratch}/crm", encoding="cp1251", compression="gzip")
+    assert glob.glob(f"{scratch}/crm/*.csv.gz")
+    back = read_feed_csv(spark, f"{scratch}/crm", FEED_SCHEMAS["crm_outcomes"], encoding="cp1251")
+    assert diff(spark_rows(back), spark_rows(crm)) == ""
