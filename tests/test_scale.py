@@ -6,7 +6,7 @@ import pytest
 
 from feeds import crm_row, make_feeds, write_feeds
 from kopek.operators.snapshots import expand_feeds, run_day_range, with_first_days
-from kopek.sources.tables import SPLIT_SIZE, read_feeds
+from kopek.sources.tables import SHUFFLE_SIZE, SPLIT_SIZE, read_feeds
 from kopek.streaming.exports import first_deliveries
 
 DAY = dt.date(2021, 1, 14)
@@ -49,3 +49,24 @@ def test_feeds_are_read_in_small_splits_unless_the_session_says_otherwise(spark,
             assert int(spark.conf.get(SPLIT_SIZE).rstrip("b")) == expected
     finally:
         spark.conf.set(SPLIT_SIZE, before)
+
+
+@pytest.fixture()
+def own_sizes(spark):
+    """The session's settings for shuffles come back after the test."""
+    keys = (SHUFFLE_SIZE,)
+    before = {key: spark.conf.get(key, None) for key in keys}
+    for key in keys:
+        spark.conf.unset(key)
+    yield
+    for key, value in before.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_tasks_read_small_parts_of_shuffles_unless_the_session_says_otherwise(spark, scratch, own_sizes):
+    folder = write_feeds(make_feeds(spark, crm=[crm_row()]), f"{scratch}/feeds")
+    read_feeds(spark, folder)
+    assert int(spark.conf.get(SHUFFLE_SIZE)) == 8 << 20
+    spark.conf.set(SHUFFLE_SIZE, "1000000")
+    read_feeds(spark, folder)
+    assert spark.conf.get(SHUFFLE_SIZE) == "1000000"
