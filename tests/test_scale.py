@@ -6,7 +6,8 @@ import pytest
 
 from feeds import crm_row, make_feeds, write_feeds
 from kopek.operators.snapshots import expand_feeds, run_day_range, with_first_days
-from kopek.sources.tables import SHUFFLE_SIZE, SPLIT_SIZE, read_feeds
+from kopek.sources import tables
+from kopek.sources.tables import SHUFFLE_PARTS, SHUFFLE_SIZE, SPLIT_SIZE, read_feeds
 from kopek.streaming.exports import first_deliveries
 
 DAY = dt.date(2021, 1, 14)
@@ -54,7 +55,7 @@ def test_feeds_are_read_in_small_splits_unless_the_session_says_otherwise(spark,
 @pytest.fixture()
 def own_sizes(spark):
     """The session's settings for shuffles come back after the test."""
-    keys = (SHUFFLE_SIZE,)
+    keys = (SHUFFLE_SIZE, SHUFFLE_PARTS)
     before = {key: spark.conf.get(key, None) for key in keys}
     for key in keys:
         spark.conf.unset(key)
@@ -70,3 +71,13 @@ def test_tasks_read_small_parts_of_shuffles_unless_the_session_says_otherwise(sp
     spark.conf.set(SHUFFLE_SIZE, "1000000")
     read_feeds(spark, folder)
     assert spark.conf.get(SHUFFLE_SIZE) == "1000000"
+
+
+def test_larger_feeds_get_more_shuffle_partitions(spark, scratch, own_sizes, monkeypatch):
+    folder = write_feeds(make_feeds(spark, crm=[crm_row()]), f"{scratch}/feeds")
+    read_feeds(spark, folder)
+    assert spark.conf.get(SHUFFLE_PARTS, None) is None
+    monkeypatch.setattr(tables, "FEED_PART", 100)
+    parts = read_feeds(spark, folder).crm.orderBy("date")
+    assert int(spark.conf.get(SHUFFLE_PARTS)) > 8
+    assert f"NULLS FIRST, {spark.conf.get(SHUFFLE_PARTS)})" in plan(parts)
