@@ -126,7 +126,7 @@ class PublishedReport:
         present = {r["date"] for r in after.select("date").distinct().collect()}
         if days is None:
             days = present | {r["date"] for r in before.select("date").distinct().collect()}
-        replace_days(after, self.path("report"), days, present)
+        replace_days(after, self.path("report"), days)
         self.finish(run_day)
 
     def finish(self, run_day: _dt.date) -> None:
